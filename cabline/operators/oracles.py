@@ -1,0 +1,7 @@
+"""Reference SQL that states some query results independently of Spark.
+
+Each statement runs in DuckDB over the source tables registered as views
+under their own names; tests compare it with the Spark job of the same name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -89,7 +89,7 @@ def target_by_flag(df: DataFrame, flags: Sequence[str], target: str = "label",
     The flags are unpivoted to (flag, value) pairs and aggregated in one pass.
     """
     long = df.select(F.col(target).alias("__y"), *flags).unpivot(
-        [], list(flags), "flag", "value")
+        ["__y"], list(flags), "flag", "value")
     med = F.percentile(F.when(F.col("flag").isin(list(median_flags)), F.col("__y")), 0.5)
     return (long.where(F.col("value").isNotNull())
             .groupBy("flag", F.col("value").cast("int").alias("value"))
