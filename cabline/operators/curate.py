@@ -93,10 +93,11 @@ def decode_trips(bronze: DataFrame, payload: str = "raw_json") -> DataFrame:
 
 def derive_times(parsed: DataFrame) -> DataFrame:
     """Parsed pickup and dropoff times, duration in minutes and calendar parts."""
-    df = parsed.withColumns({
-        "pickup_datetime": parse_trip_time(F.col("tpep_pickup_datetime")),
-        "dropoff_datetime": parse_trip_time(F.col("tpep_dropoff_datetime")),
-    })
+    # The parsed times come out of a generator so that later predicates read
+    # them instead of repeating the parse.
+    times = F.struct(parse_trip_time(F.col("tpep_pickup_datetime")).alias("pickup_datetime"),
+                     parse_trip_time(F.col("tpep_dropoff_datetime")).alias("dropoff_datetime"))
+    df = parsed.select("*", F.inline(F.array(times)))
     df = df.withColumn("trip_duration_minutes",
                        trip_duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime")))
     return add_calendar(df, "pickup_datetime")

@@ -21,6 +21,7 @@ from cabline.operators.curate import (
 )
 from cabline.schema import SILVER_COLUMNS
 from cabline.sources.tables import read_layer, read_zones, table_path, write_layer
+from cabline.session import spread
 from cabline.streaming.ingest import IngestResult, ingest, read_messages
 
 log = logging.getLogger("cabline")
@@ -32,8 +33,8 @@ LINEAGE_KEYS = ("source_partition", "source_offset")
 # ---------------------------------------------------------------- lazy route
 
 def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip topic's envelopes as a batch table."""
-    return spark.read.parquet(table_path(tables_dir, "trip_messages"))
+    """The trip topic's envelopes as a batch table, spread over the cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, "trip_messages")))
 
 
 def zones_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from cabline.operators.distributions import density
 from cabline.operators.sampling import assign_split
 from cabline.plans.layers import LINEAGE_KEYS, gold_rows
 from cabline.schema import GOLD_TEXT_COLUMNS
-from cabline.session import new_run_dir
+from cabline.session import new_run_dir, spread
 
 log = logging.getLogger("cabline")
 
@@ -91,7 +91,7 @@ class TrainingRun:
 def prepare_split(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Writes the split rows once and reads them back cached."""
     path = f"{root}/prepared"
-    rows.write.mode("overwrite").parquet(path)
+    spread(rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 

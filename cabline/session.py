@@ -71,3 +71,17 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
 def single_file_pattern(path: str) -> str:
     """A glob matching exactly one file, for sources that watch folders or patterns."""
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a narrow input over the cluster's cores before heavy work.
+
+    A scan yields one partition per file split; a single large row group
+    gives one task.  Only then is the frame redistributed round-robin; a scan
+    that already has at least as many partitions as cores is left as it is,
+    so large inputs never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
