@@ -213,6 +213,6 @@ def top_feature_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
         run.release()
 
 
-def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def held_out_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows of the Gold split, with their source coordinates."""
     return split_rows(spark, tables_dir).where(F.col("split") == "test")
