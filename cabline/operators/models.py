@@ -185,8 +185,10 @@ def ridge_reg_param(train: DataFrame, alpha: float, label: str = "label") -> flo
 def estimators(fs: FeatureSet, ridge_param: float, seed: int = 42) -> dict[str, object]:
     """The five regressors with the project's settings.
 
-    Forests consider every feature at each split; boosting's step is half the
-    learning rate of 0.1 because Spark fits each tree to twice the residual.
+    Forests consider every feature at each split; they cache node ids and
+    use a larger statistics budget, which changes speed, not the trees.
+    Boosting's step is half the learning rate of 0.1 because Spark fits each
+    tree to twice the residual.
     """
     return {
         "Linear_Regression": LinearRegression(regParam=0.0, solver="normal"),
@@ -194,7 +196,8 @@ def estimators(fs: FeatureSet, ridge_param: float, seed: int = 42) -> dict[str,
             regParam=ridge_param, elasticNetParam=0.0, standardization=False, solver="normal"),
         "Decision_Tree": DecisionTreeRegressor(maxDepth=10, seed=seed),
         "Random_Forest": RandomForestRegressor(
-            numTrees=50, maxDepth=10, featureSubsetStrategy="all", bootstrap=True, seed=seed),
+            numTrees=50, maxDepth=10, featureSubsetStrategy="all", bootstrap=True, seed=seed,
+            cacheNodeIds=True, maxMemoryInMB=1024),
         "Gradient_Boosted_Trees": GBTRegressor(
             maxIter=50, stepSize=0.05, maxDepth=fs.boost_depth, lossType="squared", seed=seed),
     }
