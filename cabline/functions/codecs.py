@@ -53,10 +53,34 @@ def normalize_for_json(df: DataFrame) -> DataFrame:
     return df.select(*[normalize_column(f) for f in df.schema.fields])
 
 
+def json_value(col: Column, data_type: T.DataType) -> Column:
+    """A normalized column as JSON value text; null as ``null``."""
+    if isinstance(data_type, T.StringType):
+        text = F.to_json(F.array(col))
+        text = F.substring(text, 2, F.length(text) - 2)
+    elif isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+                                T.BooleanType, T.DoubleType, T.FloatType)):
+        text = col.cast("string")
+    else:
+        text = F.to_json(F.array(col))
+        text = F.substring(text, 2, F.length(text) - 2)
+    return F.coalesce(text, F.lit("null"))
+
+
 def encode_payload(df: DataFrame) -> Column:
-    """One JSON object per row holding every column, null fields written as null."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                     {"ignoreNullFields": "false"})
+    """One JSON object per row holding every column, null fields written as null.
+
+    Fields are written in column order with ``", "`` and ``": "`` separators,
+    the layout most trip producers use, so encoded messages match theirs
+    byte for byte.  Apply ``normalize_for_json`` first.
+    """
+    parts: list[Column] = []
+    for i, f in enumerate(df.schema.fields):
+        name = f.name.replace("\\", "\\\\").replace('"', '\\"')
+        parts.append(F.lit(("{" if i == 0 else ", ") + f'"{name}": '))
+        parts.append(json_value(F.col(f.name), f.dataType))
+    parts.append(F.lit("}" if parts else "{}"))
+    return F.concat(*parts)
 
 
 def routing_key(df: DataFrame, key_field: str) -> Column:

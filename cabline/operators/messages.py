@@ -124,12 +124,12 @@ def dry_run(sequenced: DataFrame, key_field: str = "PULocationID", batch_size: i
         F.min_by("__row", F.col(seq)).alias("__first"),
         (F.max(seq) + 1).cast("bigint").alias("rows_seen"),
     )
-    first = F.col("__first")
     names = [f.name for f in fields]
-    key = (F.coalesce(first[key_field].cast("string"), F.lit("unknown"))
+    key = (F.coalesce(F.col(key_field).cast("string"), F.lit("unknown"))
            if key_field in names else F.lit("unknown"))
-    payload = F.to_json(first, {"ignoreNullFields": "false"})
-    return per_batch.select(
+    firsts = per_batch.select("batch", "records", "rows_seen", "__first.*")
+    payload = encode_payload(firsts.select(*names))
+    return firsts.select(
         "batch", "records", key.alias("first_key"), "rows_seen",
         F.substring(payload, 1, preview_chars).alias("preview"))
 

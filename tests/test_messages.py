@@ -104,3 +104,21 @@ def test_peek_counts_repeated_envelopes_once(spark):
     assert [(r.partition, r.offset) for r in out] == [(0, 0), (0, 1)]
     assert out[0].field_count == 2 and out[0].pu_location == "7" and out[0].total_amount == "9.5"
     assert out[1].field_count is None
+
+
+def test_messages_match_the_common_producer_layout(spark, tables):
+    import datetime as _dt
+    trips = topic_jobs.trip_records(spark, tables).limit(200)
+    rows = trips.collect()
+    msgs = encode_rows(trips).collect()
+
+    def producer_text(row):
+        d = row.asDict()
+        for k, v in d.items():
+            if isinstance(v, float) and v != v:
+                d[k] = None
+            elif isinstance(v, _dt.datetime):
+                d[k] = v.isoformat()
+        return json.dumps(d)
+
+    assert [m.value for m in msgs] == [producer_text(r) for r in rows]
