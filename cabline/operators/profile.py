@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +33,59 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
     """Per column: count, mean, sample deviation, min, quartiles, max and
     cv% = 100 * deviation / mean.  Nulls and NaN are ignored.
 
-    Quartiles are exact and interpolated at (count - 1) * p by default; with
-    ``approx`` they come from a bounded-memory sketch whose rank error is at
-    most count / ``accuracy``.
+    Exact quartiles (the default) are interpolated at (count - 1) * p.  Each
+    column's distinct values are counted first in one distributed aggregate,
+    and every statistic is then taken from those counts, so no single task
+    ever merges per-task value maps.  With ``approx`` the quartiles come from
+    a mergeable sketch with rank error at most count / ``accuracy``, in a
+    single pass over the rows.
     """
+    if approx:
+        return _describe_sketch(df, cols, accuracy)
+    spark = df.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), present(df, c).cast("double").alias("v"))
+                      for c in cols])
+    counts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        v, c = F.col("v"), F.col("c")
+        first = counts.groupBy("k").agg(
+            F.sum(c).alias("n"), (F.sum(v * c) / F.sum(c)).alias("mean"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+            F.percentile(v, list(QUARTILES), c).alias("q"))
+        # One row per described column: a bound fixed by the call.
+        spread = counts.join(F.broadcast(first.select("k", "mean")), "k").groupBy("k").agg(
+            F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("ss"))
+        stats = {r["k"]: r for r in first.join(spread, "k").collect()}
+    finally:
+        counts.unpersist()
+    rows = []
+    for col in cols:
+        r = stats.get(col)
+        if r is None:
+            rows.append((col, 0, None, None, None, None, None, None, None, None))
+            continue
+        n, mean = r["n"], r["mean"]
+        std = (r["ss"] / (n - 1)) ** 0.5 if n > 1 else None
+        cv = 100.0 * std / mean if std is not None and mean != 0 else None
+        rows.append((col, n, mean, std, r["min"], float(r["q"][0]), float(r["q"][1]),
+                     float(r["q"][2]), r["max"], cv))
+    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
+
+
+DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, "
+                   "q25 double, q50 double, q75 double, max double, cv_pct double")
+
+
+def _describe_sketch(df: DataFrame, cols: Sequence[str], accuracy: int) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         v = present(df, c).cast("double")
-        q = (F.percentile_approx(v, list(QUARTILES), accuracy) if approx
-             else F.percentile(v, list(QUARTILES)))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}"), q.alias(f"q{i}")]
+                 F.max(v).alias(f"max{i}"),
+                 F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{i}")]
     wide = df.agg(*aggs)
     rows = F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"),

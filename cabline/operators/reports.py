@@ -66,12 +66,32 @@ def payment_mix(df: DataFrame, code: str = "payment_type") -> DataFrame:
 
 def target_trend(df: DataFrame, by: str, target: str = "fare_amount",
                  median: bool = True, prefix: str = "fare") -> DataFrame:
-    """Mean (and exact median) of the target and trip count per key value."""
-    aggs = [F.avg(target).alias(f"mean_{prefix}")]
+    """Mean (and exact median) of the target and trip count per key value.
+
+    Rows are first counted per (key, target value), a distributed aggregate
+    with map-side combining; mean, median and count then come from that
+    table of distinct values, weighted by their counts.
+    """
+    counts = (df.where(F.col(by).isNotNull())
+              .groupBy(by, F.col(target).alias("__v")).agg(F.count(F.lit(1)).alias("__c")))
+    return counts.groupBy(by).agg(*_weighted_stats(F.col("__v"), F.col("__c"), prefix, median))
+
+
+def _weighted_stats(v: Column, c: Column, prefix: str, median: bool) -> list[Column]:
+    present = F.when(v.isNotNull(), c)
+    aggs = [(F.sum(v * c) / F.sum(present)).alias(f"mean_{prefix}")]
     if median:
-        aggs.append(F.percentile(target, 0.5).alias(f"median_{prefix}"))
-    aggs.append(F.count(F.lit(1)).alias("trips"))
-    return df.where(F.col(by).isNotNull()).groupBy(by).agg(*aggs)
+        aggs.append(F.percentile(v, 0.5, c).alias(f"median_{prefix}"))
+    aggs.append(F.sum(c).cast("bigint").alias("trips"))
+    return aggs
+
+
+def exact_median(df: DataFrame, col: str) -> float | None:
+    """Exact, interpolated median of a column: distinct values are counted in a
+    distributed aggregate, then the count-weighted median is taken over them."""
+    counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    return counts.agg(F.percentile("__v", 0.5, F.col("__c"))).first()[0]
 
 
 def flag_rates(df: DataFrame, flags: Sequence[tuple[str, str]] = (
@@ -86,15 +106,20 @@ def target_by_flag(df: DataFrame, flags: Sequence[str], target: str = "label",
                    median_flags: Sequence[str] = ("is_weekend",)) -> DataFrame:
     """Mean target and trips per flag and flag value; exact median for some flags.
 
-    The flags are unpivoted to (flag, value) pairs and aggregated in one pass.
+    The flags are unpivoted to (flag, value) pairs, counted per target value
+    with map-side combining, and summarized from those counts.
     """
     long = df.select(F.col(target).alias("__y"), *flags).unpivot(
         ["__y"], list(flags), "flag", "value")
-    med = F.percentile(F.when(F.col("flag").isin(list(median_flags)), F.col("__y")), 0.5)
-    return (long.where(F.col("value").isNotNull())
-            .groupBy("flag", F.col("value").cast("int").alias("value"))
-            .agg(F.avg("__y").alias("mean_label"), F.count(F.lit(1)).alias("trips"),
-                 med.alias("median_label")))
+    counts = (long.where(F.col("value").isNotNull())
+              .groupBy("flag", F.col("value").cast("int").alias("value"), "__y")
+              .agg(F.count(F.lit(1)).alias("__c")))
+    y, c = F.col("__y"), F.col("__c")
+    med = F.percentile(F.when(F.col("flag").isin(list(median_flags)), y), 0.5, c)
+    return counts.groupBy("flag", "value").agg(
+        (F.sum(y * c) / F.sum(F.when(y.isNotNull(), c))).alias("mean_label"),
+        F.sum(c).cast("bigint").alias("trips"),
+        med.alias("median_label"))
 
 
 def bin_stats(df: DataFrame, col: str = "distance_bin", target: str = "label") -> DataFrame:
@@ -119,11 +144,17 @@ def weekday_hour_pivot(df: DataFrame, target: str = "label", hours: int = 24) ->
 
 def headline(df: DataFrame) -> DataFrame:
     """One row: trips, mean and median fare, mean distance and duration, and the
-    busiest pickup hour and borough (smallest value on a tie)."""
+    busiest pickup hour and borough (smallest value on a tie).
+
+    The exact median is taken first from counted distinct fares (a scalar);
+    everything else is one aggregate whose per-group buffers are bounded by
+    the number of hours and boroughs.
+    """
+    median = exact_median(df, "fare_amount")
     return df.agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("fare_amount").alias("mean_fare"),
-        F.percentile("fare_amount", 0.5).alias("median_fare"),
+        F.lit(median).cast("double").alias("median_fare"),
         F.avg("trip_distance").alias("mean_distance"),
         F.avg("trip_duration_minutes").alias("mean_duration"),
         F.mode("pickup_hour", deterministic=True).alias("busiest_hour"),
