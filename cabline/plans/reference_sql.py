@@ -266,6 +266,89 @@ SELECT CAST(row_number() OVER (ORDER BY (rmse IS NULL OR isnan(rmse)), round_eve
        round_even(r2_score, 4) AS r2_score
 FROM (""" + LATEST_RUNS_SQL + ")"
 
+# Gold and the engineered features on top of Silver.
+FEATURES_CTE = SILVER_CTE + """,
+gold AS (
+    SELECT fare_amount AS label, trip_distance, coalesce(passenger_count, 1.0) AS passenger_count,
+           pickup_hour, pickup_day_of_week, PULocationID, DOLocationID,
+           coalesce(RatecodeID, 1.0) AS RatecodeID, coalesce(payment_type, 1) AS payment_type,
+           pickup_borough, dropoff_borough, pickup_zone, dropoff_zone,
+           CASE WHEN lower(pickup_zone) LIKE '%airport%' OR lower(dropoff_zone) LIKE '%airport%'
+                THEN 1 ELSE 0 END AS is_airport_trip
+    FROM silver
+),
+features AS (
+    SELECT *,
+           least(round_even(label / greatest(trip_distance, 0.1) * 100, 0) / 100, 50.0) AS fare_per_mile,
+           CASE WHEN pickup_hour BETWEEN 7 AND 9 OR pickup_hour BETWEEN 16 AND 19 THEN 1 ELSE 0 END
+               AS is_rush_hour,
+           CASE WHEN pickup_day_of_week IN (1, 7) THEN 1 ELSE 0 END AS is_weekend,
+           CASE WHEN trip_distance > 0 AND trip_distance <= 1 THEN 'cok_kisa'
+                WHEN trip_distance > 1 AND trip_distance <= 3 THEN 'kisa'
+                WHEN trip_distance > 3 AND trip_distance <= 7 THEN 'orta'
+                WHEN trip_distance > 7 AND trip_distance <= 15 THEN 'uzun'
+                WHEN trip_distance > 15 AND trip_distance <= 100 THEN 'cok_uzun' END AS distance_bin,
+           CASE WHEN pickup_borough <> dropoff_borough AND pickup_borough <> 'Unknown'
+                     AND dropoff_borough <> 'Unknown' THEN 1 ELSE 0 END AS cross_borough,
+           CASE WHEN passenger_count <= 1 THEN 'tek' WHEN passenger_count <= 3 THEN 'kucuk_grup'
+                ELSE 'buyuk_grup' END AS passenger_group
+    FROM gold
+)
+"""
+
+FLAG_RATES_SQL = FEATURES_CTE + """
+SELECT count(*) AS trips, 100.0 * count(*) FILTER (WHERE is_rush_hour = 1) / count(*) AS rush_hour_pct,
+       100.0 * count(*) FILTER (WHERE is_airport_trip = 1) / count(*) AS airport_pct
+FROM features
+"""
+
+FARE_BY_FLAG_SQL = FEATURES_CTE + " UNION ALL ".join(
+    f"""
+SELECT '{f}' AS flag, {f} AS value, avg(label) AS mean_label, count(*) AS trips,
+       {"median(label)" if f == "is_weekend" else "CAST(NULL AS DOUBLE)"} AS median_label
+FROM features GROUP BY {f}""" for f in ("is_rush_hour", "is_weekend", "cross_borough", "is_airport_trip"))
+
+DISTANCE_BIN_STATS_SQL = FEATURES_CTE + """
+SELECT distance_bin, count(*) AS trips, avg(label) AS mean_label,
+       100.0 * count(*) / (SELECT count(*) FROM features) AS share_pct
+FROM features WHERE distance_bin IS NOT NULL GROUP BY distance_bin
+"""
+
+PASSENGER_GROUP_SHARES_SQL = FEATURES_CTE + """
+SELECT passenger_group, count(*) AS trips, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, passenger_group) AS INTEGER) AS rank
+FROM features GROUP BY passenger_group
+"""
+
+DISTANCE_BAND_SHARES_SQL = FEATURES_CTE + """
+SELECT distance_band, count(*) AS trips, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, min(band_order)) AS INTEGER) AS rank
+FROM (
+    SELECT CASE WHEN trip_distance > 0 AND trip_distance <= 1 THEN '<1 mil'
+                WHEN trip_distance > 1 AND trip_distance <= 3 THEN '1-3 mil'
+                WHEN trip_distance > 3 AND trip_distance <= 7 THEN '3-7 mil'
+                WHEN trip_distance > 7 AND trip_distance <= 100 THEN '7+ mil' END AS distance_band,
+           CASE WHEN trip_distance <= 1 THEN 0 WHEN trip_distance <= 3 THEN 1
+                WHEN trip_distance <= 7 THEN 2 ELSE 3 END AS band_order
+    FROM features
+) WHERE distance_band IS NOT NULL GROUP BY distance_band
+"""
+
+WEEKDAY_HOUR_FARE_PIVOT_SQL = FEATURES_CTE + "SELECT pickup_day_of_week, " + ", ".join(
+    f"avg(label) FILTER (WHERE pickup_hour = {h}) AS h{h}" for h in range(24)) + """
+FROM features GROUP BY pickup_day_of_week
+"""
+
+GOLD_NULL_CHECK_SQL = FEATURES_CTE + """
+SELECT column_name, missing, sum(missing) OVER () = 0 AS clean FROM (
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in ("label", "trip_distance", "passenger_count", "RatecodeID") else "")
+    + ") AS missing FROM gold"
+    for c in ("label", "trip_distance", "passenger_count", "pickup_hour", "pickup_day_of_week",
+              "PULocationID", "DOLocationID", "RatecodeID", "payment_type", "pickup_borough",
+              "dropoff_borough", "pickup_zone", "dropoff_zone", "is_airport_trip")) + ")"
+
 ORACLE_SQL: dict[str, str] = {
     "fare_by_hour": FARE_BY_HOUR_SQL,
     "fare_by_weekday": FARE_BY_WEEKDAY_SQL,
@@ -289,4 +372,11 @@ ORACLE_SQL: dict[str, str] = {
     "search_runs": SEARCH_RUNS_SQL,
     "latest_runs": LATEST_RUNS_SQL,
     "model_leaderboard": MODEL_LEADERBOARD_SQL,
+    "flag_rates": FLAG_RATES_SQL,
+    "fare_by_flag": FARE_BY_FLAG_SQL,
+    "distance_bin_stats": DISTANCE_BIN_STATS_SQL,
+    "passenger_group_shares": PASSENGER_GROUP_SHARES_SQL,
+    "distance_band_shares": DISTANCE_BAND_SHARES_SQL,
+    "weekday_hour_fare_pivot": WEEKDAY_HOUR_FARE_PIVOT_SQL,
+    "gold_null_check": GOLD_NULL_CHECK_SQL,
 }
