@@ -349,6 +349,83 @@ SELECT column_name, missing, sum(missing) OVER () = 0 AS clean FROM (
               "PULocationID", "DOLocationID", "RatecodeID", "payment_type", "pickup_borough",
               "dropoff_borough", "pickup_zone", "dropoff_zone", "is_airport_trip")) + ")"
 
+
+def _histogram_sql(values_sql: str, bins: int, stats: bool) -> str:
+    """Equal-width bins between the kept minimum and maximum, empty bins kept."""
+    return f""",
+vals AS ({values_sql}),
+rng AS (SELECT column_name, min(v) AS lo0, max(v) AS hi0, avg(v) AS m, median(v) AS med
+        FROM vals GROUP BY column_name),
+e AS (SELECT column_name,
+             CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN (hi0 + 0.5 - (lo0 - 0.5)) / {bins}
+                  ELSE (hi0 - lo0) / {bins} END AS w, m, med FROM rng),
+counted AS (SELECT column_name, least(floor((v - lo) / w), {bins - 1}) AS b, count(*) AS c
+            FROM vals JOIN e USING (column_name) GROUP BY ALL)
+SELECT e.column_name, CAST(g.b AS INTEGER) AS bin, lo + g.b * w AS lower, lo + (g.b + 1) * w AS upper,
+       coalesce(c, 0) AS count{", m, med" if stats else ""}
+FROM e CROSS JOIN range({bins}) g(b)
+LEFT JOIN counted ON counted.column_name = e.column_name AND counted.b = g.b
+"""
+
+
+VALUE_HISTOGRAMS_SQL = SILVER_CTE + _histogram_sql(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS v FROM silver "
+    f"WHERE {c} BETWEEN {lo} AND {hi} AND NOT isnan({c})"
+    for c, lo, hi in (("fare_amount", 0, 100), ("trip_distance", 0, 30),
+                      ("trip_duration_minutes", 0, 120), ("tip_amount", 0, 30))), 50, True)
+
+CAPPED_FARE_HISTOGRAM_SQL = "SELECT bin, lower, upper, count, m AS capped_mean, med AS capped_median FROM (" + (
+    FEATURES_CTE + _histogram_sql(
+        "SELECT 'label' AS column_name, least(label, 80.0) AS v FROM features", 60, True)) + ")"
+
+FARE_PER_MILE_HISTOGRAM_SQL = "SELECT bin, lower, upper, count FROM (" + (
+    FEATURES_CTE + _histogram_sql(
+        "SELECT 'fpm' AS column_name, least(fare_per_mile, 20.0) AS v FROM features "
+        "WHERE fare_per_mile IS NOT NULL", 60, False)) + ")"
+
+FARE_BOX_STATS_SQL = FEATURES_CTE + """,
+q AS (SELECT pickup_hour, quantile_cont(label, 0.25) AS q1, quantile_cont(label, 0.5) AS median,
+             quantile_cont(label, 0.75) AS q3
+      FROM features WHERE pickup_hour IN (0, 6, 8, 12, 17, 18, 22) GROUP BY pickup_hour)
+SELECT f.pickup_hour, q1, median, q3, q3 - q1 AS iqr,
+       min(label) FILTER (WHERE label >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(label) FILTER (WHERE label <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE label < q1 - 1.5 * (q3 - q1) OR label > q3 + 1.5 * (q3 - q1)) AS outliers,
+       count(*) AS trips
+FROM features f JOIN q USING (pickup_hour) GROUP BY f.pickup_hour, q1, median, q3
+"""
+
+_REQUIRED = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+             "PULocationID", "DOLocationID", "fare_amount", "total_amount", "_ingested_at"]
+
+CHECK_REQUIRED_FIELDS_SQL = SILVER_CTE + """,
+keyed AS (
+    SELECT CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+                THEN json_keys(CAST(txt AS JSON)) END AS keys
+    FROM envelopes
+)
+""" + " UNION ALL ".join(
+    f"""SELECT '{f}' AS field, count(*) FILTER (WHERE keys IS NULL OR NOT list_contains(keys, '{f}')) AS missing,
+       count(*) AS messages,
+       100.0 * count(*) FILTER (WHERE keys IS NULL OR NOT list_contains(keys, '{f}')) / count(*) AS missing_pct
+FROM keyed""" for f in _REQUIRED)
+
+PAYLOAD_PROFILE_SQL = """
+WITH m AS (
+    SELECT octet_length(value) AS b, decode(value, 'replace') AS txt
+    FROM trip_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+), k AS (
+    SELECT b, CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+                   THEN len(json_keys(CAST(txt AS JSON))) END AS n
+    FROM m
+)
+SELECT count(*) AS messages, min(b) AS min_bytes, avg(b) AS avg_bytes, max(b) AS max_bytes,
+       count(n) AS objects, CAST(min(n) AS INTEGER) AS min_fields, avg(n) AS avg_fields,
+       CAST(max(n) AS INTEGER) AS max_fields
+FROM k
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fare_by_hour": FARE_BY_HOUR_SQL,
     "fare_by_weekday": FARE_BY_WEEKDAY_SQL,
@@ -379,4 +456,10 @@ ORACLE_SQL: dict[str, str] = {
     "distance_band_shares": DISTANCE_BAND_SHARES_SQL,
     "weekday_hour_fare_pivot": WEEKDAY_HOUR_FARE_PIVOT_SQL,
     "gold_null_check": GOLD_NULL_CHECK_SQL,
+    "value_histograms": VALUE_HISTOGRAMS_SQL,
+    "capped_fare_histogram": CAPPED_FARE_HISTOGRAM_SQL,
+    "fare_per_mile_histogram": FARE_PER_MILE_HISTOGRAM_SQL,
+    "fare_box_stats": FARE_BOX_STATS_SQL,
+    "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
+    "payload_profile": PAYLOAD_PROFILE_SQL,
 }
