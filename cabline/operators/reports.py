@@ -143,22 +143,39 @@ def weekday_hour_pivot(df: DataFrame, target: str = "label", hours: int = 24) ->
 
 
 def headline(df: DataFrame) -> DataFrame:
-    """One row: trips, mean and median fare, mean distance and duration, and the
-    busiest pickup hour and borough (smallest value on a tie).
+    """One row: trips, mean and exact median fare, mean distance and duration,
+    and the busiest pickup hour and borough (smallest value on a tie).
 
-    The exact median is taken first from counted distinct fares (a scalar);
-    everything else is one aggregate whose per-group buffers are bounded by
-    the number of hours and boroughs.
+    One pass over the trips groups them three ways at once (by fare value, by
+    hour, by borough) with map-side combining; the headline is then a single
+    aggregate over those few grouped rows.
     """
-    median = exact_median(df, "fare_amount")
-    return df.agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("fare_amount").alias("mean_fare"),
-        F.lit(median).cast("double").alias("median_fare"),
-        F.avg("trip_distance").alias("mean_distance"),
-        F.avg("trip_duration_minutes").alias("mean_duration"),
-        F.mode("pickup_hour", deterministic=True).alias("busiest_hour"),
-        F.mode("pickup_borough", deterministic=True).alias("busiest_borough"),
+    grouped = (df.groupingSets([["fare_amount"], ["pickup_hour"], ["pickup_borough"]],
+                               "fare_amount", "pickup_hour", "pickup_borough")
+        .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("c"),
+             F.sum("trip_distance").alias("sd"), F.count("trip_distance").alias("nd"),
+             F.sum("trip_duration_minutes").alias("st"),
+             F.count("trip_duration_minutes").alias("nt")))
+    # grouping_id sets a bit for every grouping column left out of the set.
+    by_fare, by_hour, by_borough = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6
+    fare, c = F.col("fare_amount"), F.col("c")
+    return grouped.agg(
+        F.sum(F.when(by_fare, c)).cast("bigint").alias("trips"),
+        (F.sum(F.when(by_fare, fare * c)) / F.sum(F.when(by_fare & fare.isNotNull(), c)))
+        .alias("mean_fare"),
+        F.percentile(F.when(by_fare, fare), 0.5, c).alias("median_fare"),
+        (F.sum(F.when(by_fare, F.col("sd"))) / F.sum(F.when(by_fare, F.col("nd"))))
+        .alias("mean_distance"),
+        (F.sum(F.when(by_fare, F.col("st"))) / F.sum(F.when(by_fare, F.col("nt"))))
+        .alias("mean_duration"),
+        F.min_by(F.when(by_hour, F.col("pickup_hour")),
+                 F.when(by_hour & F.col("pickup_hour").isNotNull(),
+                        F.struct((-c).alias("n"), F.col("pickup_hour").alias("v"))))
+        .alias("busiest_hour"),
+        F.min_by(F.when(by_borough, F.col("pickup_borough")),
+                 F.when(by_borough & F.col("pickup_borough").isNotNull(),
+                        F.struct((-c).alias("n"), F.col("pickup_borough").alias("v"))))
+        .alias("busiest_borough"),
     )
 
 
