@@ -90,9 +90,19 @@ def routing_key(df: DataFrame, key_field: str) -> Column:
     return F.coalesce(F.col(key_field).cast("string"), F.lit("unknown"))
 
 
-def encode_messages(df: DataFrame, key_field: str = "PULocationID") -> DataFrame:
-    """Rows to ``(key, value)`` text messages: routing key and normalized JSON."""
-    norm = normalize_for_json(df)
+def stamp(df: DataFrame, name: str, at: Column | None = None) -> DataFrame:
+    """Adds a processing-time column (``current_timestamp()`` unless ``at`` is given)."""
+    return df.withColumn(name, at if at is not None else F.current_timestamp())
+
+
+def encode_messages(df: DataFrame, key_field: str = "PULocationID",
+                    stamp_field: str | None = None) -> DataFrame:
+    """Rows to ``(key, value)`` text messages: routing key and normalized JSON.
+
+    ``stamp_field`` (for example ``_ingested_at``) adds the publish time to
+    every payload; by default messages carry only the row's own fields.
+    """
+    norm = normalize_for_json(stamp(df, stamp_field) if stamp_field else df)
     return norm.select(routing_key(norm, key_field).alias("key"),
                        encode_payload(norm).alias("value"))
 

@@ -279,10 +279,19 @@ def _is_float(df: DataFrame, col: str) -> bool:
 
 # ---------------------------------------------------------------- raw file route
 
+_FULL_CALENDAR = ("date", "hour", "day_of_week", "month", "year")
+
 RAW_PROFILES = {
     # Exploration of the raw file when no Silver exists.
     "eda": {"distance": (0.0, 100.0), "fare": (0.0, 500.0), "minutes": (0.0, 240.0),
-            "calendar": ("date", "hour", "day_of_week", "month", "year")},
+            "calendar": _FULL_CALENDAR},
+    # Feature work without Silver: the exploration bounds, unknown zones and
+    # the fare as the label.
+    "features": {"distance": (0.0, 100.0), "fare": (0.0, 500.0), "minutes": (0.0, 240.0),
+                 "calendar": _FULL_CALENDAR, "zones": True, "label": True},
+    # Training without Gold: distance and fare bounds, the fare as the label.
+    "training": {"distance": (0.0, 100.0), "fare": (0.0, 500.0), "minutes": None,
+                 "calendar": _FULL_CALENDAR, "label": True},
     # The fare report's looser rule; durations are not filtered.
     "report": {"distance": (0.0, 50.0), "fare": (0.0, 200.0), "minutes": None,
                "calendar": ("date", "hour", "day_of_week")},
@@ -301,7 +310,9 @@ def prepare_raw(raw: DataFrame, profile: str = "eda") -> DataFrame:
 
     Adds the unrounded duration in minutes and calendar parts of the pickup,
     then keeps distance and fare in their (0, hi] ranges, and the duration too
-    when the profile bounds it.  Null or NaN fails a bound.
+    when the profile bounds it.  Null or NaN fails a bound.  The ``features``
+    profile adds boroughs and zones as Unknown; ``features`` and ``training``
+    rename the fare to ``label``.
     """
     spec = RAW_PROFILES[profile]
     df = raw.withColumns({
@@ -320,7 +331,13 @@ def prepare_raw(raw: DataFrame, profile: str = "eda") -> DataFrame:
     if spec["minutes"] is not None:
         rules["minutes"] = (F.col("trip_duration_minutes") > spec["minutes"][0]) & (
             F.col("trip_duration_minutes") <= spec["minutes"][1])
-    return df.where(all_rules(rules))
+    df = df.where(all_rules(rules))
+    if spec.get("zones"):
+        df = df.withColumns({f"{r}_{a}": F.lit(UNKNOWN) for r in ZONE_ROLES
+                             for a in ("borough", "zone")})
+    if spec.get("label"):
+        df = df.withColumnRenamed("fare_amount", "label")
+    return df
 
 
 def raw_trip_columns(df: DataFrame) -> list[str]:

@@ -23,6 +23,16 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "trips") -> DataFra
     return df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def busiest(df: DataFrame, col: str) -> object:
+    """The most frequent non-null value of ``col``, the smallest on a tie.
+
+    Counts per value are a distributed aggregate; only the winner comes back.
+    """
+    row = (count_by(df, [col], "__n").orderBy(F.col("__n").desc(), F.col(col).asc())
+           .limit(1).collect())
+    return row[0][0] if row else None
+
+
 def daily_counts(df: DataFrame) -> DataFrame:
     """Trips per pickup date."""
     return count_by(df, ["pickup_date"])

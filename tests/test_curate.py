@@ -146,3 +146,15 @@ def test_leaky_columns():
     assert "trip_duration_minutes" in curate.leaky_columns("fare_amount")
     assert curate.leaky_columns("trip_duration_minutes") == [
         "trip_duration_minutes", "tpep_dropoff_datetime", "dropoff_datetime"]
+
+
+def test_raw_profiles(spark, tables):
+    from cabline.sources.tables import read_trips, table_path
+    raw = read_trips(spark, table_path(tables, "trip_records"))
+    feats = curate.prepare_raw(raw, "features")
+    assert "label" in feats.columns and "fare_amount" not in feats.columns
+    assert feats.where("pickup_borough != 'Unknown' or dropoff_zone != 'Unknown'").count() == 0
+    train = curate.prepare_raw(raw, "training")
+    assert train.count() >= feats.count() == curate.prepare_raw(raw, "eda").count()
+    report = curate.prepare_raw(raw, "report")
+    assert report.agg(F.max("label" if "label" in report.columns else "fare_amount")).first()[0] <= 200

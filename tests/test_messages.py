@@ -122,3 +122,11 @@ def test_messages_match_the_common_producer_layout(spark, tables):
         return json.dumps(d)
 
     assert [m.value for m in msgs] == [producer_text(r) for r in rows]
+
+
+def test_optional_ingest_stamp(spark):
+    from cabline.functions.codecs import encode_messages
+    df = spark.createDataFrame([(1,)], "PULocationID int")
+    plain = json.loads(encode_messages(df).first().value)
+    stamped = json.loads(encode_messages(df, stamp_field="_ingested_at").first().value)
+    assert "_ingested_at" not in plain and stamped["_ingested_at"].startswith("20")

@@ -131,3 +131,8 @@ def test_pivot_has_all_hours(spark):
                                "pickup_day_of_week int, pickup_hour int, label double")
     out = reports.weekday_hour_pivot(df).orderBy("pickup_day_of_week").collect()
     assert len(out[0]) == 25 and out[0].h3 == 15.0 and out[0].h4 is None and out[1].h23 == 5.0
+
+
+def test_busiest_picks_smallest_on_tie(spark):
+    df = spark.createDataFrame([(3,), (5,), (5,), (3,), (None,), (None,), (None,)], "h int")
+    assert reports.busiest(df, "h") == 3
