@@ -20,26 +20,35 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Long-form Pearson correlation of every ordered pair, diagonal included.
 
     Each pair uses only rows where both values are present (not null, not
-    NaN).  The centred sums of each unordered pair come from one aggregate;
-    the matrix is mirrored from them.
+    NaN).  Every row is unfolded into one (pair, x, y) record per unordered
+    pair and the centred sums are aggregated per pair: three small
+    aggregates that stay in generated code and combine map-side, instead of
+    one very wide aggregate.  The matrix is mirrored from the pair sums.
     """
-    vals = df.select(*[present(df, c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            a, b = F.col(f"c{i}"), F.col(f"c{j}")
-            aggs += [F.regr_sxx(b, a).alias(f"xx{i}_{j}"), F.regr_syy(b, a).alias(f"yy{i}_{j}"),
-                     F.regr_sxy(b, a).alias(f"xy{i}_{j}")]
-    wide = vals.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            xx, yy, xy = (F.col(f"xx{lo}_{hi}"), F.col(f"yy{lo}_{hi}"), F.col(f"xy{lo}_{hi}"))
-            r = (F.when(xx > 0, F.lit(1.0)) if i == j else _r(xy, xx, yy))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    r.alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    vals = [present(df, c).cast("double") for c in cols]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    unfolded = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("x"), vals[j].alias("y"))
+        for i, j in pairs])))
+    sums = unfolded.groupBy("i", "j").agg(
+        F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"),
+        F.regr_sxy("y", "x").alias("xy"))
+    names = F.create_map(*[x for k, c in enumerate(cols) for x in (F.lit(k), F.lit(c))])
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("xx") > 0, F.lit(1.0))).otherwise(
+        _r(F.col("xy"), F.col("xx"), F.col("yy")))
+    half = sums.select("i", "j", r.alias("r"))
+    mirrored = half.unionByName(half.where(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    # One row per ordered pair of the given columns: bounded by the call.
+    full = F.broadcast(spark_pairs(df, len(cols)))
+    return (full.join(mirrored, ["i", "j"], "left")
+            .select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), "r"))
+
+
+def spark_pairs(df: DataFrame, n: int) -> DataFrame:
+    """Every ordered pair of column positions, so pairs with no rows still appear."""
+    return df.sparkSession.createDataFrame([(i, j) for i in range(n) for j in range(n)],
+                                           "i int, j int")
 
 
 def top_correlations(matrix: DataFrame, order: Sequence[str], k: int = 5) -> DataFrame:
