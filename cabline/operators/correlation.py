@@ -84,23 +84,28 @@ def target_correlations(df: DataFrame, target: str, features: Sequence[str],
                         codes: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """Correlation of each feature with the target, ranked ascending, nulls last.
 
-    ``codes`` maps text features to integer codes first.  Ties rank by feature name.
+    ``codes`` maps text features to integer codes first.  Rows are unfolded
+    to one (feature, x, y) record per feature and aggregated per feature.
+    Ties rank by feature name.
     """
     codes = dict(codes or {})
     y = present(df, target).cast("double")
-    aggs = []
-    for i, f in enumerate(features):
+    xs = []
+    for f in features:
         if f in codes:
             mapping = F.create_map(*[x for k, v in codes[f].items() for x in (F.lit(k), F.lit(v))])
-            x = F.try_element_at(mapping, F.col(f)).cast("double")
+            xs.append(F.try_element_at(mapping, F.col(f)).cast("double"))
         else:
-            x = present(df, f).cast("double")
-        aggs += [F.regr_sxx(y, x).alias(f"xx{i}"), F.regr_syy(y, x).alias(f"yy{i}"),
-                 F.regr_sxy(y, x).alias(f"xy{i}")]
-    wide = df.agg(*aggs)
-    rows = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                       _r(F.col(f"xy{i}"), F.col(f"xx{i}"), F.col(f"yy{i}")).alias("r"))
-                              for i, f in enumerate(features)]))
-    long = wide.select(rows)
+            xs.append(present(df, f).cast("double"))
+    unfolded = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), x.alias("x"), y.alias("y"))
+        for f, x in zip(features, xs)])))
+    sums = unfolded.groupBy("feature").agg(
+        F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"),
+        F.regr_sxy("y", "x").alias("xy"))
+    # One row per requested feature: bounded by the call.
+    names = F.broadcast(df.sparkSession.createDataFrame([(f,) for f in features], "feature string"))
+    long = names.join(sums, "feature", "left").select(
+        "feature", _r(F.col("xy"), F.col("xx"), F.col("yy")).alias("r"))
     rank = F.row_number().over(Window.orderBy(F.col("r").asc_nulls_last(), "feature"))
     return long.withColumn("rank", rank.cast("int"))

@@ -426,6 +426,28 @@ SELECT count(*) AS messages, min(b) AS min_bytes, avg(b) AS avg_bytes, max(b) AS
 FROM k
 """
 
+_TARGET_FEATURES = ["is_airport_trip", "fare_per_mile", "is_rush_hour", "is_weekend",
+                    "distance_bin_code", "cross_borough", "trip_distance"]
+
+TARGET_CORRELATIONS_SQL = FEATURES_CTE + """,
+coded AS (
+    SELECT *, CASE WHEN distance_bin IS NOT NULL
+                   THEN dense_rank() OVER (ORDER BY distance_bin) - 1 END AS distance_bin_code
+    FROM features
+),
+r AS (""" + " UNION ALL ".join(
+    f"""
+    SELECT '{f.replace("_code", "")}' AS feature,
+           CASE WHEN regr_sxx(label, CAST({f} AS DOUBLE)) > 0 AND regr_syy(label, CAST({f} AS DOUBLE)) > 0
+                THEN greatest(-1.0, least(1.0, regr_sxy(label, CAST({f} AS DOUBLE))
+                     / sqrt(regr_sxx(label, CAST({f} AS DOUBLE)) * regr_syy(label, CAST({f} AS DOUBLE)))))
+           END AS r
+    FROM coded""" for f in _TARGET_FEATURES) + """
+)
+SELECT feature, r, CAST(row_number() OVER (ORDER BY r ASC NULLS LAST, feature) AS INTEGER) AS rank
+FROM r
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fare_by_hour": FARE_BY_HOUR_SQL,
     "fare_by_weekday": FARE_BY_WEEKDAY_SQL,
@@ -462,4 +484,5 @@ ORACLE_SQL: dict[str, str] = {
     "fare_box_stats": FARE_BOX_STATS_SQL,
     "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
     "payload_profile": PAYLOAD_PROFILE_SQL,
+    "target_correlations": TARGET_CORRELATIONS_SQL,
 }
