@@ -35,6 +35,7 @@ def test_decode_drops_blank_and_non_objects(spark):
 
 
 def test_payload_hash_is_of_bytes_as_received(spark):
+    # Made-up payload for the test: "a" followed by a byte that is not valid UTF-8.
     raw = b"\x61\xff"
     row = curate.to_bronze(envelopes(spark, [raw])).first()
     import hashlib

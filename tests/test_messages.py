@@ -19,6 +19,7 @@ from cabline.sources.topic import as_envelopes, peek_messages
 
 
 def test_normalize_nan_decimal_bytes_and_times(spark):
+    # Made-up values for the test; the bytes are deliberately invalid UTF-8.
     df = spark.createDataFrame(
         [(float("nan"), decimal.Decimal("1.50"), bytearray(b"a\xff"),
           dt.datetime(2023, 1, 1, 0, 32, 10), dt.datetime(2023, 1, 1, 0, 0, 0, 500000))],

@@ -100,10 +100,15 @@ def test_unseen_level_is_coded_as_dropped_level(spark, trips):
     assert vecs["Z8"][1:] == vecs["Z0"][1:] == [0.0] * 7
 
 
+def _run(rid, mt, start, metrics, exp="fare_regression"):
+    return (rid, exp, mt or "x", "FINISHED", start, start, {"model_type": mt} if mt else {},
+            metrics, "a")
+
+
 def run_rows():
+    # Made-up runs for the test, with ties, a NaN metric and a missing model type.
     t = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
-    mk = lambda rid, mt, start, metrics, exp="fare_regression": (
-        rid, exp, mt or "x", "FINISHED", start, start, {"model_type": mt} if mt else {}, metrics, "a")
+    mk = _run
     return [
         mk("a1", "Decision_Tree", t, {"rmse": 2.0, "mae": 1.0, "r2_score": 0.8}),
         mk("a2", "Decision_Tree", t + dt.timedelta(seconds=5), {"rmse": 1.5, "r2_score": 0.9}),
