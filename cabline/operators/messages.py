@@ -138,3 +138,35 @@ def encode_rows(df: DataFrame, key_field: str = "PULocationID") -> DataFrame:
     """``(key, value)`` messages of every row, as the replay publishes them."""
     norm = normalize_for_json(df)
     return norm.select(routing_key(norm, key_field).alias("key"), encode_payload(norm).alias("value"))
+
+
+def repeated_messages(bronze: DataFrame) -> DataFrame:
+    """Key and payload pairs (payload compared by its SHA-256) held more than
+    once in Bronze, which keeps every delivery.
+
+    ``copies`` counts the Bronze rows of a pair, ``envelopes`` its distinct
+    broker positions (partition, offset): ``republished`` is envelopes minus
+    one (the producer sent it again) and ``exact_repeats`` copies minus
+    envelopes (the same envelope delivered twice).  Null keys compare equal.
+
+    The first aggregation is keyed on the broker position as well, so even a
+    payload repeated a huge number of times spreads over all reducers; the
+    second combines map-side before its shuffle.
+    """
+    pair = ["message_key", "raw_json_sha256"]
+    per_envelope = bronze.groupBy(*pair, "partition", "offset").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("kafka_timestamp").alias("__first"),
+        F.max("kafka_timestamp").alias("__last"))
+    grouped = per_envelope.groupBy(*pair).agg(
+        F.sum("__n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).alias("envelopes"),
+        F.min("__first").alias("first_broker_time"),
+        F.max("__last").alias("last_broker_time"))
+    spread = (F.unix_micros("last_broker_time") - F.unix_micros("first_broker_time")) / F.lit(1e6)
+    return grouped.where(F.col("copies") > 1).select(
+        *pair, "copies", "envelopes",
+        (F.col("envelopes") - 1).alias("republished"),
+        (F.col("copies") - F.col("envelopes")).alias("exact_repeats"),
+        "first_broker_time", "last_broker_time",
+        spread.alias("spread_seconds"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabline.functions.features import payment_label, weekday_label
+from cabline.operators.curate import attach_zones
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "trips") -> DataFrame:
@@ -195,3 +196,65 @@ SELECT pickup_borough, dropoff_borough, count(*) AS trips
 FROM silver
 GROUP BY pickup_borough, dropoff_borough
 """
+
+
+def zone_pair_stats(df: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Trips, mean fare and exact median duration per pickup and dropoff zone.
+
+    Trips are first counted per (pickup, dropoff, duration value) with
+    map-side combining, carrying fare sums, so a hot pickup zone reaches the
+    reducers as at most one row per pair and duration value from each task.
+    Each pair is then summarized from its distinct durations, weighted by
+    their counts.  Zone names come from a size-checked broadcast of the lookup
+    after aggregation, so no text travels through the shuffles.
+    """
+    pair = ["PULocationID", "DOLocationID"]
+    counts = (df.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+              .groupBy(*pair, F.col("trip_duration_minutes").alias("__d"))
+              .agg(F.count(F.lit(1)).alias("__c"),
+                   F.sum("fare_amount").alias("__fare_sum"),
+                   F.count("fare_amount").alias("__fare_n")))
+    stats = counts.groupBy(*pair).agg(
+        F.sum("__c").cast("bigint").alias("trips"),
+        (F.sum("__fare_sum") / F.sum("__fare_n")).alias("mean_fare"),
+        F.percentile(F.col("__d"), 0.5, F.col("__c")).alias("median_duration_minutes"))
+    if zones is None:
+        return stats
+    named = attach_zones(stats, zones)
+    return named.select(*pair, "pickup_borough", "pickup_zone", "dropoff_borough",
+                        "dropoff_zone", "trips", "mean_fare", "median_duration_minutes")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def late_arrivals(df: DataFrame, broker_time: str = "kafka_timestamp") -> DataFrame:
+    """Trips per pickup month and UTC broker day, and how a month fills up.
+
+    A Silver rebuild overwrites whole pickup months, so trips delivered after
+    their month ended change months that were already reported.  Per (pickup
+    year, month, broker day): the trips, the days between the month's last
+    day and the broker day, whether the day lies after the month, and the
+    month's running total and share up to that day.  The windows run over the
+    aggregated rows (one per month and delivery day), never over trips.
+    Rows without a pickup month or broker time are left out.
+    """
+    month = ["pickup_year", "pickup_month"]
+    counts = (df.where(F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull()
+                       & F.col(broker_time).isNotNull())
+              .groupBy(*month, utc_date(F.col(broker_time)).alias("broker_date"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    month_end = F.last_day(F.make_date(F.col("pickup_year"), F.col("pickup_month"), F.lit(1)))
+    so_far = Window.partitionBy(*month).orderBy("broker_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*month)
+    days_after = F.datediff(F.col("broker_date"), month_end)
+    running = F.sum("trips").over(so_far)
+    return counts.select(
+        *month, "broker_date", "trips",
+        days_after.alias("days_after_month_end"),
+        (days_after > 0).alias("after_month_end"),
+        running.cast("bigint").alias("month_trips_so_far"),
+        (F.lit(100.0) * running / F.sum("trips").over(whole)).alias("month_share_pct"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabline.functions.features import engineer_features as add_features
 from cabline.operators.curate import leaky_columns, prepare_raw
-from cabline.operators.reports import BOROUGH_FLOWS_SQL
+from cabline.operators.reports import BOROUGH_FLOWS_SQL, late_arrivals, zone_pair_stats
 from cabline.plans.layers import (
     SILVER_PARTITIONS, LayerPaths, curate_silver as rebuild_silver, gold_rows, ingest_topic,
     read_silver, refresh_layers as run_refresh, silver_rows, zones_table,
@@ -78,6 +78,18 @@ def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_layers(spark, BOROUGH_FLOWS_SQL, {"silver": silver})
 
 
+def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean fare and median duration per pickup and dropoff zone pair
+    over Silver, with the zone names of both ends."""
+    return zone_pair_stats(silver_rows(spark, tables_dir), zones_table(spark, tables_dir))
+
+
+def late_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver trips per pickup month and broker day: which deliveries land in
+    months that have already ended."""
+    return late_arrivals(silver_rows(spark, tables_dir))
+
+
 def load_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed zone lookup."""
     return zones_table(spark, tables_dir)

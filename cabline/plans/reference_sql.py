@@ -40,17 +40,18 @@ _TIME = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2
 # Silver: decoded, dated, valid trips with both zones attached.
 SILVER_CTE = f"""
 WITH envelopes AS (
-    SELECT topic, "partition", "offset", decode(value, 'replace') AS txt
+    SELECT topic, "partition", "offset", "timestamp", decode(value, 'replace') AS txt
     FROM trip_messages
     WHERE value IS NOT NULL AND octet_length(value) > 0
 ),
 objects AS (
-    SELECT topic, "partition", "offset", CAST(txt AS JSON) AS j
+    SELECT topic, "partition", "offset", "timestamp", CAST(txt AS JSON) AS j
     FROM envelopes
     WHERE CASE WHEN json_valid(txt) THEN json_type(CAST(txt AS JSON)) END = 'OBJECT'
 ),
 decoded AS (
     SELECT topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset,
+           "timestamp" AS kafka_timestamp,
            {", ".join(_field(f) for f in _ALL_FIELDS)}
     FROM objects
 ),
@@ -448,6 +449,53 @@ SELECT feature, r, CAST(row_number() OVER (ORDER BY r ASC NULLS LAST, feature) A
 FROM r
 """
 
+ZONE_PAIR_FARES_SQL = SILVER_CTE + """
+SELECT PULocationID, DOLocationID,
+       any_value(pickup_borough) AS pickup_borough, any_value(pickup_zone) AS pickup_zone,
+       any_value(dropoff_borough) AS dropoff_borough, any_value(dropoff_zone) AS dropoff_zone,
+       count(*) AS trips, avg(fare_amount) AS mean_fare,
+       median(trip_duration_minutes) AS median_duration_minutes
+FROM silver GROUP BY PULocationID, DOLocationID
+"""
+
+LATE_TRIP_REPORT_SQL = SILVER_CTE + """,
+counts AS (
+    SELECT pickup_year, pickup_month, CAST(kafka_timestamp AS DATE) AS broker_date,
+           count(*) AS trips
+    FROM silver WHERE kafka_timestamp IS NOT NULL
+    GROUP BY pickup_year, pickup_month, broker_date
+)
+SELECT pickup_year, pickup_month, broker_date, trips,
+       datediff('day', last_day(make_date(pickup_year, pickup_month, 1)), broker_date)
+           AS days_after_month_end,
+       broker_date > last_day(make_date(pickup_year, pickup_month, 1)) AS after_month_end,
+       sum(trips) OVER (PARTITION BY pickup_year, pickup_month ORDER BY broker_date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_trips_so_far,
+       100.0 * sum(trips) OVER (PARTITION BY pickup_year, pickup_month ORDER BY broker_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             / sum(trips) OVER (PARTITION BY pickup_year, pickup_month) AS month_share_pct
+FROM counts
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+WITH bronze AS (
+    SELECT decode(key, 'replace') AS message_key, sha256(value) AS raw_json_sha256,
+           "partition", "offset", "timestamp" AS kafka_timestamp
+    FROM trip_messages
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+),
+pairs AS (
+    SELECT message_key, raw_json_sha256, count(*) AS copies,
+           count(DISTINCT ("partition", "offset")) AS envelopes,
+           min(kafka_timestamp) AS first_broker_time, max(kafka_timestamp) AS last_broker_time
+    FROM bronze GROUP BY message_key, raw_json_sha256
+)
+SELECT message_key, raw_json_sha256, copies, envelopes, envelopes - 1 AS republished,
+       copies - envelopes AS exact_repeats, first_broker_time, last_broker_time,
+       (epoch_us(last_broker_time) - epoch_us(first_broker_time)) / 1e6 AS spread_seconds
+FROM pairs WHERE copies > 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fare_by_hour": FARE_BY_HOUR_SQL,
     "fare_by_weekday": FARE_BY_WEEKDAY_SQL,
@@ -455,6 +503,9 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_trip_counts": HOURLY_TRIP_COUNTS_SQL,
     "weekday_trip_counts": WEEKDAY_TRIP_COUNTS_SQL,
     "borough_flows": BOROUGH_FLOWS_SQL,
+    "zone_pair_fares": ZONE_PAIR_FARES_SQL,
+    "late_trip_report": LATE_TRIP_REPORT_SQL,
+    "duplicate_messages": DUPLICATE_MESSAGES_SQL,
     "pickup_borough_shares": PICKUP_BOROUGH_SHARES_SQL,
     "passenger_count_shares": PASSENGER_COUNT_SHARES_SQL,
     "payment_mix": PAYMENT_MIX_SQL,
