@@ -110,6 +110,8 @@ def histograms(df: DataFrame, specs: Sequence[HistogramSpec], stats: bool = True
                .select("column_name", "bin", "lower", "upper",
                        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                        "kept_mean", "kept_median"))
+        # One row per bin of the given specs, a size fixed by the call; it is
+        # materialized so the cached counts can be released.
         return spark.createDataFrame(out.collect(), out.schema)
     finally:
         counts.unpersist()
@@ -179,6 +181,7 @@ def density(df: DataFrame, col: str, bins: int = 30, grid: int = 200) -> DataFra
                 (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"),
                 (F.coalesce(F.col("s"), F.lit(0.0)) * F.lit(scale)).alias("value"))
         out = hist.unionByName(curve)
+        # bins + grid rows, fixed by the call; materialized so the cache can go.
         return spark.createDataFrame(out.collect(), out.schema)
     finally:
         counts.unpersist()
@@ -211,6 +214,7 @@ def box_stats(df: DataFrame, by: str, col: str, keys: Sequence[int]) -> DataFram
             .cast("bigint").alias("outliers"),
             F.sum("c").cast("bigint").alias("trips"),
         )
+        # At most one row per selected key; materialized so the cache can go.
         return spark.createDataFrame(out.collect(), out.schema)
     finally:
         counts.unpersist()
