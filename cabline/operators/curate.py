@@ -176,10 +176,16 @@ def attach_zones(trips: DataFrame, zones: DataFrame, default: str = UNKNOWN,
 
 # ---------------------------------------------------------------- Silver
 
+def valid_trips(bronze: DataFrame) -> DataFrame:
+    """Bronze to the trips Silver keeps, before zones are attached: the same
+    rows as Silver, for reports that only need the location IDs."""
+    return filter_valid(derive_times(decode_trips(bronze)))
+
+
 def to_silver(bronze: DataFrame, zones: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Bronze to Silver: decode, derive times, keep valid trips, attach zones."""
     stamp = processed_at if processed_at is not None else F.current_timestamp()
-    trips = filter_valid(derive_times(decode_trips(bronze)))
+    trips = valid_trips(bronze)
     enriched = attach_zones(trips, zones).withColumn("silver_processed_at", stamp)
     return enriched.select(*SILVER_COLUMNS)
 
