@@ -496,6 +496,20 @@ SELECT message_key, raw_json_sha256, copies, envelopes, envelopes - 1 AS republi
 FROM pairs WHERE copies > 1
 """
 
+ONE_HOT_LEVELS_SQL = SILVER_CTE + f""",
+levels AS (
+    SELECT column_name, level, count(*) AS train_rows
+    FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level FROM silver WHERE {_SPLIT} = 'train'"
+    for c in ["pickup_borough", "dropoff_borough", "pickup_zone", "dropoff_zone"]) + """)
+    WHERE level IS NOT NULL
+    GROUP BY column_name, level
+)
+SELECT column_name, level,
+       CASE WHEN rn > 1 THEN CAST(rn - 2 AS INTEGER) END AS slot, train_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY level) AS rn FROM levels)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fare_by_hour": FARE_BY_HOUR_SQL,
     "fare_by_weekday": FARE_BY_WEEKDAY_SQL,
@@ -515,6 +529,7 @@ ORACLE_SQL: dict[str, str] = {
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,
     "load_zone_lookup": LOAD_ZONE_LOOKUP_SQL,
     "split_train_test": SPLIT_TRAIN_TEST_SQL,
+    "one_hot_levels": ONE_HOT_LEVELS_SQL,
     "fare_distance_line": FARE_DISTANCE_LINE_SQL,
     "fare_distance_ridge": FARE_DISTANCE_RIDGE_SQL,
     "prepare_raw_trips": PREPARE_RAW_TRIPS_SQL,
