@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabline.llm import benchmark_overlap as overlaps
 from cabline.llm import token_files
 from cabline.llm.frames import read_table
 from cabline.session import new_run_dir
@@ -22,3 +24,13 @@ def token_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder,
                                   vocabulary_file())
     return token_files.token_digests(spark, folder)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, per document, the words it shares with benchmark items."""
+    found = overlaps.overlap(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                             read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
