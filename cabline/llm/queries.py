@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.llm import benchmark_overlap as overlaps
-from cabline.llm import token_files
-from cabline.llm.frames import read_table
-from cabline.session import new_run_dir
+from cabline.llm import mixture, token_files
+from cabline.llm.frames import materialize, read_table
+from cabline.session import bounded_broadcast, new_run_dir
 
 
 def vocabulary_file() -> str:
@@ -34,3 +34,16 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mixture of all sources takes from each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    sized = materialize(docs.select(
+        "doc_id", "source", mixture.random_key(17, F.col("doc_id"), F.col("text")).alias("key"),
+        mixture.word_count(F.col("text")).alias("size")), "sizes")
+    plan = bounded_broadcast(mixture.plan_mixture(sized)).drop("source")
+    return (sized.withColumn("name", mixture.source_name(F.col("source"))).join(plan, "name")
+            .withColumns({"_row": F.struct("key", "size"), "_plan": F.struct(*plan.columns)})
+            .select("doc_id", "size", "source_size", "target",
+                    mixture.taken_words("_row", "_plan").alias("taken")))
