@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabline.llm import benchmark_overlap as overlaps
 from cabline.llm import mixture, token_files
 from cabline.llm.frames import materialize, read_table
+from cabline.llm.near_duplicates import near_duplicate_groups
 from cabline.session import bounded_broadcast, new_run_dir
 
 
@@ -47,3 +48,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumns({"_row": F.struct("key", "size"), "_plan": F.struct(*plan.columns)})
             .select("doc_id", "size", "source_size", "target",
                     mixture.taken_words("_row", "_plan").alias("taken")))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups documents whose three-word shingle sets are at least 85% alike."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3,
+                                 percent=85).drop("row_key")
