@@ -38,9 +38,9 @@ from cabline.session import bounded_broadcast
 TREES = 8
 TOKENS = 48
 # Nodes of at most this many classes are compared exhaustively.
-SMALL_NODE = 400
+SMALL_NODE = 1000
 # Larger nodes branch twice per level down to this depth, then once.
-DOUBLE_LEVELS = 4
+DOUBLE_LEVELS = 2
 LAST_LEVEL = 12
 # Sketches that agree in fewer tokens are at most half as likely to be similar
 # as one in a million at a similarity of 0.85.
