@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabline.llm import benchmark_overlap as overlaps
 from cabline.llm import mixture, token_files
+from cabline.llm import secret_scan as secrets
 from cabline.llm.frames import materialize, read_table
 from cabline.llm.near_duplicates import near_duplicate_groups
 from cabline.session import bounded_broadcast, new_run_dir
@@ -54,3 +55,16 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups documents whose three-word shingle sets are at least 85% alike."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3,
                                  percent=85).drop("row_key")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(docs).select(
+        "doc_id", *[count(k) for k in secrets.KNOWN_FORMS],
+        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+        secrets.span_list(F.col("secrets")).alias("spans"), count("random"))
