@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabline.llm import benchmark_overlap as overlaps
 from cabline.llm import mixture, token_files
 from cabline.llm import secret_scan as secrets
+from cabline.llm import url_filter as urls
 from cabline.llm.frames import materialize, read_table
 from cabline.llm.near_duplicates import near_duplicate_groups
 from cabline.session import bounded_broadcast, new_run_dir
@@ -68,3 +69,13 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[count(k) for k in secrets.KNOWN_FORMS],
         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
         secrets.span_list(F.col("secrets")).alias("spans"), count("random"))
+
+
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/",
+             "block net/fr/")
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allows or blocks every page by rules and learned path templates."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.filter_urls(pages, urls.parse_rules(URL_RULES)).drop("url")
