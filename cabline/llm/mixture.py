@@ -67,7 +67,9 @@ def set_targets(sources: DataFrame, weights: Sequence[float], share: float,
     level = ((share * F.sum("source_size").over(every) - F.coalesce(F.sum("cap").over(by_level), F.lit(0.0)))
              / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(by_level), F.lit(0.0))))
     levels = capped.withColumn("level", level)
-    reached = F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(every)
+    # The first source that stays below its cap sets the level of all later ones.
+    reached = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "name", "level"))
+                    ).over(every)["level"]
     return levels.select("name", "source", "source_size", F.least(
         F.col("cap"), F.coalesce(reached * F.col("weight"), F.col("cap"))).alias("target"))
 

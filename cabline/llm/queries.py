@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.llm import benchmark_overlap as overlaps
-from cabline.llm import mixture, token_files
+from cabline.llm import mixture, quality, token_files
 from cabline.llm import secret_scan as secrets
 from cabline.llm import url_filter as urls
 from cabline.llm.frames import materialize, read_table
@@ -79,3 +79,9 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allows or blocks every page by rules and learned path templates."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return urls.filter_urls(pages, urls.parse_rules(URL_RULES)).drop("url")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of good, harmless documents."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return quality.judge(read_table(spark, tables_dir, "documents"), trusted).drop("row_key")

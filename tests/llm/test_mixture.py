@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -55,6 +56,17 @@ def test_targets_and_taken_words(spark, tmp_path):
     assert total == sum(r.taken for r in got)
 
 
+@pytest.mark.parametrize("share", [0.4, 1.5, 1.9, 2.5])
+def test_targets_equal_repeated_resharing(spark, share):
+    rng = random.Random(int(share * 10))
+    sizes = {f"s{i}": rng.choice([0, 3, 50, 51, 900]) + rng.randrange(40) for i in range(25)}
+    sources = spark.createDataFrame([(s, s, n) for s, n in sizes.items()],
+                                    "name string, source string, source_size long")
+    got = {r.source: r.target for r in mixture.set_targets(sources, (3, 1, 2), share, 2).collect()}
+    expected = reshared(sizes, (3, 1, 2), share) if share < 2 else {s: 2.0 * n for s, n in sizes.items()}
+    assert got == pytest.approx(expected)
+
+
 def test_empty_and_wordless(spark, tmp_path):
     docs = spark.createDataFrame([(1, " \n", "a"), (2, None, None)],
                                  "doc_id long, text string, source string")
