@@ -13,6 +13,7 @@ from cabline.llm import secret_scan as secrets
 from cabline.llm import url_filter as urls
 from cabline.llm.frames import materialize, read_table
 from cabline.llm.near_duplicates import near_duplicate_groups
+from cabline.llm.repeated_passages import remove_repeats
 from cabline.session import bounded_broadcast, new_run_dir
 
 
@@ -85,3 +86,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of good, harmless documents."""
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
     return quality.judge(read_table(spark, tables_dir, "documents"), trusted).drop("row_key")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes passages of 100 bytes and more that repeat earlier text."""
+    rows = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return rows.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
