@@ -12,6 +12,7 @@ from cabline.llm import mixture, quality, token_files
 from cabline.llm import secret_scan as secrets
 from cabline.llm import url_filter as urls
 from cabline.llm.frames import materialize, read_table
+from cabline.llm.license_scan import find_licenses
 from cabline.llm.near_duplicates import near_duplicate_groups
 from cabline.llm.repeated_passages import remove_repeats
 from cabline.session import bounded_broadcast, new_run_dir
@@ -96,3 +97,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence families named in every document."""
+    return find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
