@@ -38,7 +38,7 @@ from cabline.session import bounded_broadcast
 TREES = 8
 TOKENS = 48
 # Nodes of at most this many classes are compared exhaustively.
-SMALL_NODE = 1000
+SMALL_NODE = 2500
 # Larger nodes branch twice per level down to this depth, then once.
 DOUBLE_LEVELS = 2
 LAST_LEVEL = 12
@@ -191,7 +191,9 @@ def alike_sketches(members: np.ndarray, sketch: pa.Array) -> Iterator[tuple[int,
 def similar_sets(percent: int) -> Callable[[np.ndarray, pa.Array], Iterator[tuple[int, int]]]:
     """Links members whose full sets are similar enough: rows (a, b).
 
-    Each component of a group is returned as links to its first member.
+    Each component of a group is returned as links to its first member.  It
+    grows from there: every member is compared with all that are still outside,
+    so a group of near copies is joined after few comparisons.
     """
     def compare(members: np.ndarray, sets: pa.Array) -> Iterator[tuple[int, int]]:
         members, once = np.unique(members, return_index=True)
@@ -199,15 +201,25 @@ def similar_sets(percent: int) -> Callable[[np.ndarray, pa.Array], Iterator[tupl
         sizes = np.array([len(s) for s in shingles])
         owner = np.repeat(np.arange(len(members)), sizes)
         values, place = np.unique(np.concatenate(shingles), return_inverse=True)
-        common = np.zeros((len(members), len(members)))
-        for first in range(0, len(values), 8192):
-            inside = (place >= first) & (place < first + 8192)
-            holds = np.zeros((len(members), 8192), np.float32)
-            holds[owner[inside], place[inside] - first] = 1
-            common += holds @ holds.T
-        union = sizes[:, None] + sizes[None, :] - common
-        labels = components_of(100 * common >= percent * union)
-        yield from ((int(members[a]), int(members[i])) for i, a in enumerate(labels) if a != i)
+        places = np.split(place, np.cumsum(sizes)[:-1])
+        own, outside = np.zeros(len(values)), np.ones(len(members), bool)
+        while outside.any():
+            first = int(np.argmax(outside))
+            outside[first] = False
+            waiting = [first]
+            while waiting and outside.any():
+                m = waiting.pop()
+                own[places[m]] = 1
+                common = np.bincount(owner, own[place], len(members))
+                own[places[m]] = 0
+                linked = outside & (100 * common >= percent * (sizes + sizes[m] - common))
+                if linked.any():
+                    found = np.flatnonzero(linked).tolist()
+                    yield from ((int(members[first]), int(members[i])) for i in found)
+                    waiting += found
+                    outside &= ~linked
+                    rest = outside[owner]
+                    owner, place = owner[rest], place[rest]
     return compare
 
 
