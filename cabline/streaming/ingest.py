@@ -17,6 +17,8 @@ from cabline.operators.curate import to_bronze
 from cabline.schema import ENVELOPE_SCHEMA
 from cabline.session import path_is_file, single_file_pattern
 
+PROGRESS_UPDATES = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
                   starting_offsets: str = "earliest", max_per_trigger: int | None = None,
@@ -43,7 +45,8 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
         # A file stream watches folders or patterns; a topic kept as one file
         # is read through a pattern that matches only that file.
         source = single_file_pattern(source)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt)
+    # A new file counts however old its date is next to files already seen.
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt).option("maxFileAge", "36500d")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     return reader.options(**opts).load(source)
@@ -77,8 +80,15 @@ def ingest(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
         writer = writer.queryName(query_name)
     if not available_now:
         return writer.start(path)
-    query = writer.trigger(availableNow=True).start(path)
-    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+    conf = stream.sparkSession.conf
+    kept = conf.get(PROGRESS_UPDATES)
+    # Keep the progress of every batch, so that all of them are reported.
+    conf.set(PROGRESS_UPDATES, 2**31 - 1)
+    try:
+        query = writer.trigger(availableNow=True).start(path)
+        finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+    finally:
+        conf.set(PROGRESS_UPDATES, kept)
     if finished is False:
         query.stop()
         raise TimeoutError(f"ingest into {path} did not finish in {timeout_seconds} s")

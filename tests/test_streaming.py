@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from cabline.operators.curate import to_bronze
@@ -42,3 +45,32 @@ def test_single_file_topic_streams(spark, small_tables, scratch):
     res = ingest_topic(spark, table_path(small_tables, "trip_messages"), f"{scratch}/b",
                        f"{scratch}/c")
     assert res.rows == messages_table(spark, small_tables).count()
+
+
+def test_new_file_of_an_old_date_is_ingested(spark, small_tables, scratch):
+    msgs = messages_table(spark, small_tables)
+    topic, bronze, ck = f"{scratch}/topic", f"{scratch}/bronze", f"{scratch}/ck"
+    publish_to_directory(msgs, topic)
+    first = ingest_topic(spark, topic, bronze, ck)
+    before = set(glob.glob(f"{topic}/*.parquet"))
+    publish_to_directory(msgs.limit(40), topic)
+    for path in set(glob.glob(f"{topic}/*.parquet")) - before:
+        month_ago = os.path.getmtime(path) - 30 * 86_400
+        os.utime(path, (month_ago, month_ago))
+    assert ingest_topic(spark, topic, bronze, ck).rows == 40
+    assert spark.read.parquet(bronze).count() == to_bronze(msgs).count() + to_bronze(msgs.limit(40)).count()
+    assert first.rows == msgs.count()
+
+
+def test_every_batch_is_reported(spark, small_tables, scratch):
+    msgs = messages_table(spark, small_tables).limit(300)
+    publish_to_directory(msgs, f"{scratch}/topic", max_records_per_file=40)
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    kept = spark.conf.get(key)
+    spark.conf.set(key, 2)
+    try:
+        result = ingest_topic(spark, f"{scratch}/topic", f"{scratch}/bronze", f"{scratch}/ck", max_per_trigger=1)
+        assert spark.conf.get(key) == "2"
+    finally:
+        spark.conf.set(key, kept)
+    assert len(result.batch_rows) > 3 and result.rows == 300
