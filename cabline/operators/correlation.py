@@ -66,18 +66,10 @@ def top_correlations(matrix: DataFrame, order: Sequence[str], k: int = 5) -> Dat
     return ranked.where(F.col("rank") <= k).select("rank", "col_a", "col_b", "r")
 
 
-def code_by_text(df: DataFrame, col: str, max_values: int = 10_000) -> dict[str, int]:
-    """Codes 0, 1, ... for the distinct non-null values in code-point order.
-
-    For label columns: the distinct values are collected, at most
-    ``max_values`` of them; more is an error rather than a driver overload.
-    """
-    found = (df.select(col).where(F.col(col).isNotNull()).distinct()
-             .limit(max_values + 1).collect())
-    if len(found) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values to code")
-    values = sorted(r[0] for r in found)
-    return {v: i for i, v in enumerate(values)}
+def code_by_text(df: DataFrame, col: str) -> dict[str, int]:
+    """Codes 0, 1, ... for a label column's distinct non-null values in code-point order."""
+    found = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return {v: i for i, v in enumerate(sorted(r[0] for r in found.toLocalIterator()))}
 
 
 def target_correlations(df: DataFrame, target: str, features: Sequence[str],

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cabline.functions.codecs import fingerprint, utf8_text
 from cabline.functions.features import is_airport_trip
@@ -72,23 +73,28 @@ def decode_trips(bronze: DataFrame, payload: str = "raw_json") -> DataFrame:
     """Parses each payload against the 20-field trip schema and flattens it.
 
     Keys are case-sensitive, unknown keys are ignored, and absent keys, nulls
-    and ill-typed values give null.  The JSON is parsed once per row:
-    ``inline(array(...))`` keeps the optimizer from copying the parser into
-    every later predicate.  Lineage columns are carried as ``source_*``.
+    and ill-typed values give null.  Lineage columns are carried as
+    ``source_*``, beside the parsed fields, so that unused ones are never made.
     """
-    trip = F.from_json(F.col(payload), TRIP_SCHEMA)
-    lineage = F.struct(
-        F.col("topic").alias("source_topic"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.col("kafka_timestamp"),
-        F.col("ingested_at"),
-        F.col("raw_json_sha256"),
-    )
     return (bronze
             .where(is_trip_record(F.col(payload)))
-            .select(F.inline(F.array(F.struct(trip.alias("t"), lineage.alias("l")))))
-            .select("t.*", "l.*"))
+            .select(parsed_trip(F.col(payload)),
+                    F.col("topic").alias("source_topic"),
+                    F.col("partition").alias("source_partition"),
+                    F.col("offset").alias("source_offset"),
+                    "kafka_timestamp", "ingested_at", "raw_json_sha256"))
+
+
+def parsed_trip(payload: Column) -> Column:
+    """Generates the trip fields of a payload, all null if it is malformed.
+
+    The JSON is parsed once per row: a generator keeps the optimizer from
+    copying the parser into every later predicate.  The payload is read as the
+    only element of a list, so text after the object makes it malformed.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(TRIP_SCHEMA),
+                         {"allowSingleQuotes": "false"})
+    return F.inline(F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))))
 
 
 def derive_times(parsed: DataFrame) -> DataFrame:
@@ -197,11 +203,7 @@ def layer_counts(bronze: DataFrame) -> DataFrame:
     joins are left joins on unique keys and never change the count.
     """
     parsed = is_trip_record(F.col("raw_json"))
-    trip = F.from_json(F.col("raw_json"), TRIP_SCHEMA)
-    flagged = (bronze
-               .select(parsed.alias("__parsed"),
-                       F.inline(F.array(F.struct(trip.alias("t")))))
-               .select("__parsed", "t.*"))
+    flagged = bronze.select(parsed.alias("__parsed"), parsed_trip(F.col("raw_json")))
     valid = all_rules(silver_rules())
     checked = derive_times(flagged).select(
         "__parsed", (F.col("__parsed") & valid).alias("__silver"))

@@ -16,21 +16,32 @@ REQUIRED_FIELDS = [
     "PULocationID", "DOLocationID", "fare_amount", "total_amount", "_ingested_at",
 ]
 
-_NON_NUMERIC = r"([:,\[]\s*)(-?Infinity|NaN)(?=\s*[,}\]])"
+# A bare NaN or Infinity and all that comes before it: whole strings, and
+# characters that begin neither a string nor such a token.
+_NON_NUMERIC = r"""\G(?<before>(?:[^"NI]++|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|Infinity)"""
+
+# An apostrophe outside of strings, where JSON has no use for it.
+_SINGLE_QUOTED = r"""^(?:[^"']++|"(?:[^"\\]++|\\.)*+")*+'"""
 
 
 def lenient_json(text: Column) -> Column:
-    """JSON text with bare ``NaN`` and ``Infinity`` tokens quoted.
+    """JSON text with 0 for bare ``NaN`` and ``Infinity`` tokens.
 
-    Producers that write floats the way Python does emit them; quoting keeps
-    the structure, so strict JSON functions can read such objects.
+    Producers that write floats the way Python does emit them; a number keeps
+    the structure, so strict JSON functions can read such objects.  Strings
+    that mention these words stay as they are.
     """
-    return F.regexp_replace(text, _NON_NUMERIC, '$1"$2"')
+    return F.regexp_replace(text, _NON_NUMERIC, "${before}0")
 
 
 def object_keys(payload: Column) -> Column:
-    """Top-level keys of a JSON object; null if the text is not an object."""
-    return F.json_object_keys(lenient_json(payload))
+    """Top-level keys of a JSON object; null if the text is not one object.
+
+    In brackets, an object with other text after it is no valid list.
+    """
+    lenient = lenient_json(payload)
+    alone = ~lenient.rlike(_SINGLE_QUOTED) & (F.json_array_length(F.concat(F.lit("["), lenient, F.lit("]"))) == 1)
+    return F.when(alone, F.json_object_keys(lenient))
 
 
 def check_required_fields(bronze: DataFrame, fields: list[str] = REQUIRED_FIELDS,

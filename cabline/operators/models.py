@@ -20,10 +20,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Upper bound on distinct levels of one encoded text column.  Levels are
-# collected to build the encoder, so the bound is checked before that.
-MAX_LEVELS = 100_000
-
 MODEL_TYPES = ("Linear_Regression", "Generalized_Linear_Ridge", "Decision_Tree",
                "Random_Forest", "Gradient_Boosted_Trees")
 
@@ -107,13 +103,12 @@ def label_codes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def collect_levels(train: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted training levels per column, after checking their number is bounded."""
-    counts = level_counts(train, cols)
-    n = counts.count()
-    if n > MAX_LEVELS * max(len(cols), 1):
-        raise ValueError(f"{n} distinct text levels: too many to encode")
+    """Sorted training levels per column.
+
+    An encoder holds all levels of its columns, so they are fetched for it.
+    """
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for row in counts.select("column_name", "level").collect():
+    for row in level_counts(train, cols).select("column_name", "level").toLocalIterator():
         levels[row[0]].append(row[1])
     return {c: sorted(v) for c, v in levels.items()}
 
@@ -141,7 +136,7 @@ def build_encoding(fs: FeatureSet, levels: Mapping[str, list[str]]) -> Encoding:
         labs = levels[c]
         stages.append(StringIndexerModel.from_labels(
             labs, inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep"))
-        selects.append(f"`{c}__idx` + 0D AS `{c}__num`")
+        selects.append(f"if(`{c}` IS NULL, 0D, `{c}__idx` + 0D) AS `{c}__num`")
     oh_inputs, oh_outputs = [], []
     for c in fs.one_hot:
         labs = levels[c]

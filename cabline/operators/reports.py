@@ -97,19 +97,11 @@ def _weighted_stats(v: Column, c: Column, prefix: str, median: bool) -> list[Col
     return aggs
 
 
-def exact_median(df: DataFrame, col: str) -> float | None:
-    """Exact, interpolated median of a column: distinct values are counted in a
-    distributed aggregate, then the count-weighted median is taken over them."""
-    counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__v"))
-              .agg(F.count(F.lit(1)).alias("__c")))
-    return counts.agg(F.percentile("__v", 0.5, F.col("__c"))).first()[0]
-
-
 def flag_rates(df: DataFrame, flags: Sequence[tuple[str, str]] = (
         ("is_rush_hour", "rush_hour_pct"), ("is_airport_trip", "airport_pct"))) -> DataFrame:
-    """Trips and the percentage of rows with each flag set to 1."""
+    """Trips and the percentage of rows with each flag set to 1; null without trips."""
     return df.agg(F.count(F.lit(1)).alias("trips"),
-                  *[(F.lit(100.0) * F.count_if(F.col(f) == 1) / F.count(F.lit(1))).alias(name)
+                  *[F.try_divide(F.lit(100.0) * F.count_if(F.col(f) == 1), F.count(F.lit(1))).alias(name)
                     for f, name in flags])
 
 
@@ -171,7 +163,7 @@ def headline(df: DataFrame) -> DataFrame:
     by_fare, by_hour, by_borough = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6
     fare, c = F.col("fare_amount"), F.col("c")
     return grouped.agg(
-        F.sum(F.when(by_fare, c)).cast("bigint").alias("trips"),
+        F.coalesce(F.sum(F.when(by_fare, c)), F.lit(0)).cast("bigint").alias("trips"),
         (F.sum(F.when(by_fare, fare * c)) / F.sum(F.when(by_fare & fare.isNotNull(), c)))
         .alias("mean_fare"),
         F.percentile(F.when(by_fare, fare), 0.5, c).alias("median_fare"),
@@ -193,7 +185,7 @@ def headline(df: DataFrame) -> DataFrame:
 # The project's SQL spot check: trips per pickup and dropoff borough pair.
 BOROUGH_FLOWS_SQL = """
 SELECT pickup_borough, dropoff_borough, count(*) AS trips
-FROM silver
+FROM {silver}
 GROUP BY pickup_borough, dropoff_borough
 """
 

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cabline.functions.features import engineer_features as add_features
-from cabline.operators.curate import leaky_columns, prepare_raw, valid_trips
+from cabline.operators.curate import leaky_columns, prepare_raw
 from cabline.operators.reports import BOROUGH_FLOWS_SQL, late_arrivals, zone_pair_stats
 from cabline.plans.layers import (
-    SILVER_PARTITIONS, LayerPaths, bronze_rows, curate_silver as rebuild_silver, gold_rows,
-    ingest_topic, read_silver, refresh_layers as run_refresh, silver_rows, zones_table,
+    SILVER_PARTITIONS, LayerPaths, curate_silver as rebuild_silver, gold_rows,
+    ingest_topic, read_silver, refresh_layers as run_refresh, silver_rows, trip_rows, zones_table,
 )
 from cabline.schema import CALENDAR_COLUMNS, GOLD_COLUMNS
 from cabline.session import new_run_dir
@@ -82,14 +82,14 @@ def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, mean fare and median duration per pickup and dropoff zone pair
     over Silver, with the zone names of both ends.  The trips are aggregated
     before any zone join, so names are looked up once per pair, not per trip."""
-    trips = valid_trips(bronze_rows(spark, tables_dir))
+    trips = trip_rows(spark, tables_dir)
     return zone_pair_stats(trips, zones_table(spark, tables_dir))
 
 
 def late_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver trips per pickup month and broker day: which deliveries land in
     months that have already ended."""
-    return late_arrivals(silver_rows(spark, tables_dir))
+    return late_arrivals(trip_rows(spark, tables_dir))
 
 
 def load_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabline.functions.features import DISTANCE_BANDS, distance_band, weekday_label
 from cabline.operators import correlation, distributions, profile, reports, sampling
-from cabline.plans.layers import feature_rows, gold_rows, silver_rows
+from cabline.plans.layers import feature_rows, gold_rows, silver_rows, trip_rows
 
 # Main trip measures, in the order reports list them.
 TRIP_MEASURES = ["fare_amount", "trip_distance", "trip_duration_minutes", "passenger_count",
@@ -28,13 +28,13 @@ BOX_HOURS = [0, 6, 8, 12, 17, 18, 22]
 
 def fare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and exact median fare and trips per pickup hour."""
-    return reports.target_trend(silver_rows(spark, tables_dir), "pickup_hour").select(
+    return reports.target_trend(trip_rows(spark, tables_dir), "pickup_hour").select(
         "pickup_hour", "mean_fare", "median_fare", "trips")
 
 
 def fare_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean fare and trips per day of week, with the day's short name."""
-    t = reports.target_trend(silver_rows(spark, tables_dir), "pickup_day_of_week", median=False)
+    t = reports.target_trend(trip_rows(spark, tables_dir), "pickup_day_of_week", median=False)
     return t.select("pickup_day_of_week", weekday_label("pickup_day_of_week").alias("day_name"),
                     "mean_fare", "trips")
 
@@ -42,7 +42,7 @@ def fare_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fifty-bin histograms of fare, distance, duration and tip in their display ranges."""
     specs = [distributions.HistogramSpec(c, 50, keep=r) for c, r in DISPLAY_RANGES]
-    return distributions.histograms(silver_rows(spark, tables_dir), specs)
+    return distributions.histograms(trip_rows(spark, tables_dir), specs)
 
 
 def capped_fare_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def distance_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of the main trip measures."""
-    return correlation.correlation_matrix(silver_rows(spark, tables_dir), TRIP_MEASURES)
+    return correlation.correlation_matrix(trip_rows(spark, tables_dir), TRIP_MEASURES)
 
 
 def top_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,12 +87,12 @@ def fare_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes, exact quartiles and cv% of trip columns."""
-    return profile.describe(silver_rows(spark, tables_dir), DESCRIBED)
+    return profile.describe(trip_rows(spark, tables_dir), DESCRIBED)
 
 
 def approx_describe_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same summary with sketch quartiles, for very many distinct values."""
-    return profile.describe(silver_rows(spark, tables_dir), DESCRIBED, approx=True)
+    return profile.describe(trip_rows(spark, tables_dir), DESCRIBED, approx=True)
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,17 +107,17 @@ def gold_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per pickup date."""
-    return reports.daily_counts(silver_rows(spark, tables_dir))
+    return reports.daily_counts(trip_rows(spark, tables_dir))
 
 
 def hourly_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per pickup hour."""
-    return reports.hourly_counts(silver_rows(spark, tables_dir))
+    return reports.hourly_counts(trip_rows(spark, tables_dir))
 
 
 def weekday_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per day of week with its name."""
-    return reports.weekday_counts(silver_rows(spark, tables_dir))
+    return reports.weekday_counts(trip_rows(spark, tables_dir))
 
 
 def pickup_borough_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ def pickup_borough_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_count_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, share and rank per recorded passenger count."""
-    return reports.value_shares(silver_rows(spark, tables_dir), "passenger_count")
+    return reports.value_shares(trip_rows(spark, tables_dir), "passenger_count")
 
 
 def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and share per payment name."""
-    return reports.payment_mix(silver_rows(spark, tables_dir))
+    return reports.payment_mix(trip_rows(spark, tables_dir))
 
 
 def headline_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,5 +180,5 @@ def weekday_hour_fare_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_trips(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """A repeatable sample of ``n`` Silver trips keyed by their source message."""
     keys = ["source_partition", "source_offset"]
-    return sampling.sample_rows(silver_rows(spark, tables_dir), n, seed, keys).select(
+    return sampling.sample_rows(trip_rows(spark, tables_dir), n, seed, keys).select(
         *keys, "fare_amount", "trip_distance", "pickup_datetime")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabline.functions.features import engineer_features
 from cabline.operators.curate import (
-    attach_zones, decode_trips, derive_times, filter_valid, to_bronze, to_gold, to_silver,
+    attach_zones, decode_trips, derive_times, filter_valid, to_bronze, to_gold, to_silver, valid_trips,
 )
 from cabline.schema import SILVER_COLUMNS
 from cabline.sources.tables import read_layer, read_zones, table_path, write_layer
@@ -47,6 +47,11 @@ def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_bronze(messages_table(spark, tables_dir))
 
 
+def trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver's trips without their zone columns, for reports that need none."""
+    return valid_trips(bronze_rows(spark, tables_dir))
+
+
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver derived from the topic and the zone lookup."""
     return to_silver(bronze_rows(spark, tables_dir), zones_table(spark, tables_dir))

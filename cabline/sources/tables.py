@@ -63,10 +63,11 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def query_layers(spark: SparkSession, sql: str, layers: Mapping[str, DataFrame]) -> DataFrame:
-    """Runs ad-hoc SQL over named layers, each visible as a temporary view."""
-    for name, df in layers.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Runs ad-hoc SQL over layers, named in braces: ``SELECT ... FROM {silver}``.
+
+    The session's own temporary views stay as they are.
+    """
+    return spark.sql(sql, **layers)
 
 
 def _missing_path(err: AnalysisException) -> bool:
@@ -101,8 +102,8 @@ def dataset_inventory(spark: SparkSession, datasets: Mapping[str, str],
                       fmt: str = "parquet") -> DataFrame:
     """Per dataset: presence, rows, top-level columns, data files and bytes.
 
-    Files and bytes come from the scan's own file metadata, so logs,
-    checkpoints and files an overwrite left behind are not counted.
+    Files and bytes are those under the location, without logs and markers.  A
+    Delta table counts only files that it still uses.
     """
     parts = []
     for name, path in datasets.items():
@@ -116,16 +117,19 @@ def dataset_inventory(spark: SparkSession, datasets: Mapping[str, str],
                 "dataset string, present boolean, row_count bigint, column_count int, "
                 "data_files bigint, bytes bigint"))
             continue
-        per_file = (df.select(F.col("_metadata.file_path").alias("f"),
-                              F.col("_metadata.file_size").alias("s"))
-                    .groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s")))
-        parts.append(per_file.agg(
+        if fmt == "delta":
+            files = df.select(F.col("_metadata.file_path").alias("path"),
+                              F.col("_metadata.file_size").alias("length")).distinct()
+        else:
+            # Only names and sizes are read, also of files without rows.
+            files = spark.read.format("binaryFile").load(path).select("path", "length")
+        parts.append(files.agg(
             F.lit(name).alias("dataset"),
             F.lit(True).alias("present"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.lit(df.count()).cast("bigint").alias("row_count"),
             F.lit(len(df.columns)).cast("int").alias("column_count"),
             F.count(F.lit(1)).cast("bigint").alias("data_files"),
-            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("bytes"),
+            F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"),
         ))
     out = parts[0]
     for p in parts[1:]:
