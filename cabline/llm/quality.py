@@ -1,4 +1,4 @@
-"""Rejects low-quality texts by their perplexity under a language model.
+"""Rejects low-quality and harmful texts by language models of known texts.
 
 The model is an interpolated modified Kneser-Ney model of character n-grams,
 one per language, trained on trusted text.  Tasks count n-grams; the count
@@ -11,9 +11,17 @@ A text is rejected when its perplexity exceeds that of nearly all trusted texts
 in its language.  A fifth of the trusted texts is kept out of the training for
 this comparison, since a model knows its own training texts too well; where few
 are left, the limit is wider.  Perplexities of short texts are drawn towards the language's
-mean, since few characters say little.  Texts without a language, or in one
-without trusted text, are scored by a model of all languages and kept, as are
-null and empty texts.
+mean, since few characters say little.
+
+Harmful texts mostly read as fluently as others: a few words tell them apart.  So
+each language has a second model, trained on texts flagged as harmful.  A text's
+harm is the log likelihood ratio of a mixture in which one word in 200 comes from
+that model.  The text is rejected when its harm exceeds that of nearly all
+trusted texts, and odds of 1,000 to 1.
+
+Texts without a language, or in one without trusted text, are scored by a model
+of all languages and kept, as are null and empty texts.  Without flagged texts in
+a language, harm is 0.  A text both trusted and flagged counts as flagged.
 """
 
 from __future__ import annotations
@@ -42,6 +50,11 @@ PRIOR_CHARS = 60
 # One in so many trusted texts sets the limits instead of training the model.
 HELD_OUT = 5
 ALL_LANGUAGES = ""
+# Names a language's model of flagged texts.
+FLAGGED = "flagged:"
+# The share of words that a harmful text takes from the flagged model.
+FLAGGED_SHARE = 0.005
+LEAST_HARM = float(np.log(1000))
 
 
 def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +109,12 @@ def discounts(table: DataFrame) -> DataFrame:
 
 
 def train(trusted: DataFrame) -> str:
-    """Trains on (lang, text) rows and returns the model's folder."""
+    """Trains on (lang, text) rows and returns the model's folder.
+
+    Languages that start with FLAGGED are left out of the model of all languages.
+    """
     by_language = materialize(count_ngrams(trusted), "ngrams")
-    every = by_language.groupBy("gram").agg(F.sum("n").alias("n"))
+    every = by_language.where(~F.col("lang").startswith(FLAGGED)).groupBy("gram").agg(F.sum("n").alias("n"))
     tables = {ORDER: materialize(by_language.unionByName(
         every.withColumn("lang", F.lit(ALL_LANGUAGES))), "ngrams")}
     for order in range(ORDER - 1, 0, -1):
@@ -176,8 +192,25 @@ def surprise(model: dict, codes: np.ndarray) -> np.ndarray:
     return total
 
 
+def harm_evidence(codes: np.ndarray, owner: np.ndarray, excess: np.ndarray, n_texts: int) -> np.ndarray:
+    """Log likelihood ratio of each text with some words from the flagged model.
+
+    ``excess`` is how much less each character surprises that model than the
+    trusted one.
+    """
+    if not len(codes):
+        return np.zeros(n_texts)
+    last = codes & ((1 << BITS) - 1)
+    starts = (last == 32) | ((last >= 9) & (last <= 13))
+    starts[1:] |= owner[1:] != owner[:-1]
+    word = np.cumsum(starts) - int(starts[0])
+    ratio = np.logaddexp(np.log(1 - FLAGGED_SHARE), np.log(FLAGGED_SHARE) + np.bincount(word, excess))
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    return np.bincount(owner[first], ratio, n_texts)
+
+
 def score(docs: DataFrame, folder: str) -> DataFrame:
-    """Adds to (..., lang, text) rows: surprise (mean per character), n_scored
+    """Adds to (..., lang, text) rows: surprise (mean per character), harm, n_scored
     and own_model (whether their language has one); drops the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,37 +220,49 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
                 model = own or load_model(folder, ALL_LANGUAGES)
                 codes, owner = symbols(rows["text"].tolist())
                 n = np.bincount(owner, minlength=len(rows))
-                total = np.bincount(owner, surprise(model, codes) if model else None, len(rows))
+                each = surprise(model, codes) if model else np.ones(len(codes), np.float32)
+                flagged = load_model(folder, FLAGGED + lang) if own else None
+                harm = (harm_evidence(codes, owner, each - surprise(flagged, codes), len(rows))
+                        if flagged else 0.0)
                 yield rows.drop(columns="text").assign(
-                    surprise=total / np.maximum(n, 1), n_scored=n,
+                    surprise=np.bincount(owner, each, len(rows)) / np.maximum(n, 1), harm=harm, n_scored=n,
                     own_model=own is not None and lang != ALL_LANGUAGES)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.drop("text").dtypes)
-    return docs.mapInPandas(run, f"{schema}, surprise double, n_scored long, own_model boolean")
+    return docs.mapInPandas(run, f"{schema}, surprise double, harm double, n_scored long, own_model boolean")
 
 
-def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """Perplexity and verdict of each document (doc_id, lang, text).
+def judge(docs: DataFrame, trusted_ids: DataFrame, flagged_ids: DataFrame,
+          quantile: float = 0.995) -> DataFrame:
+    """Perplexity, harm and verdict of each document (doc_id, lang, text).
 
-    The model learns from the documents whose ids are in ``trusted_ids``.
-    Returns (row_key, doc_id, lang, perplexity, threshold, kept); thresholds are
-    the given quantile of trusted perplexities in a language.
+    The models learn from the documents whose ids are in ``trusted_ids`` and
+    ``flagged_ids``.  Returns (row_key, doc_id, lang, perplexity, threshold, harm,
+    harm_threshold, kept); thresholds come from the given quantile of trusted
+    texts in a language.
     """
     text = F.coalesce("text", F.lit(""))
-    trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    labelled = (trusted_ids.select("doc_id", F.lit(False).alias("flagged"))
+                .union(flagged_ids.select("doc_id", F.lit(True)))
+                .where("doc_id is not null").groupBy("doc_id").agg(F.max("flagged").alias("flagged")))
     rows = (docs.select("doc_id", F.coalesce("lang", F.lit(ALL_LANGUAGES)).alias("lang"), text.alias("text"),
                         F.xxhash64("doc_id", "text").alias("row_key"))
-            .join(bounded_broadcast(trusted), "doc_id", "left")
-            .withColumn("judge", F.col("trusted") & (F.pmod("row_key", F.lit(HELD_OUT)) == 0)))
-    folder = train(rows.where("trusted and not judge and lang <> '' and text <> ''").select("lang", "text"))
+            .join(bounded_broadcast(labelled), "doc_id", "left")
+            .withColumn("judge", ~F.col("flagged") & (F.pmod("row_key", F.lit(HELD_OUT)) == 0)))
+    model_name = F.when(F.col("flagged"), F.concat(F.lit(FLAGGED), "lang")).otherwise(F.col("lang"))
+    folder = train(rows.where("flagged is not null and not coalesce(judge, false) and lang <> '' and text <> ''")
+                   .select(model_name.alias("lang"), "text"))
     scored = materialize(score(rows, folder), "scores")
     means = scored.where("judge").groupBy("lang").agg(
         (F.sum(F.col("surprise") * F.col("n_scored")) / F.sum("n_scored")).alias("mean"))
     smooth = (F.col("surprise") * F.col("n_scored") + PRIOR_CHARS * F.col("mean")) / (F.col("n_scored") + PRIOR_CHARS)
     smoothed = scored.join(bounded_broadcast(means), "lang", "left").withColumn(
         "perplexity", F.exp(F.coalesce(smooth, "surprise")))
-    limits = smoothed.where("judge and own_model").groupBy("lang").agg((F.percentile_approx(
-        "perplexity", quantile, 10_000) * (1 + 1 / F.sqrt(F.count("*")))).alias("threshold"))
+    margin = 1 + 1 / F.sqrt(F.count("*"))
+    limits = smoothed.where("judge and own_model").groupBy("lang").agg(
+        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"),
+        F.greatest(F.percentile_approx("harm", quantile, 10_000) * margin, F.lit(LEAST_HARM)).alias("harm_threshold"))
+    fits = (F.col("perplexity") <= F.col("threshold")) & (F.col("harm") <= F.col("harm_threshold"))
     return smoothed.join(bounded_broadcast(materialize(limits, "thresholds")), "lang", "left").select(
         "row_key", "doc_id", F.nullif("lang", F.lit(ALL_LANGUAGES)).alias("lang"), "perplexity", "threshold",
-        F.coalesce((F.col("perplexity") <= F.col("threshold")), F.lit(True)).alias("kept"))
+        "harm", "harm_threshold", F.coalesce(fits, F.lit(True)).alias("kept"))

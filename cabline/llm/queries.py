@@ -84,9 +84,10 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of good, harmless documents."""
-    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
-    return quality.judge(read_table(spark, tables_dir, "documents"), trusted).drop("row_key")
+    """Perplexity and harm of every document, by models of good and of toxic documents."""
+    labels = read_table(spark, tables_dir, "labels")
+    return quality.judge(read_table(spark, tables_dir, "documents"), labels.where("quality = 1 and toxic = 0"),
+                         labels.where("toxic = 1")).drop("row_key")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that read unlike good, harmless ones."""
-    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
-    return without(docs, quality.judge(docs, trusted).where("not kept"))
+    labels = read_table(spark, tables_dir, "labels")
+    trusted, flagged = labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1")
+    return without(docs, quality.judge(docs, trusted, flagged).where("not kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

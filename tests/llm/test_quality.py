@@ -32,7 +32,7 @@ def test_clean_texts_stay_and_junk_goes(spark):
     odd = [(900, None, "en"), (901, "", None), (902, "tekst", "nl"), (None, "the rain", "en"), (1, rows[1][1], "en")]
     docs = spark.createDataFrame(rows + [(*o, 0) for o in odd], "doc_id long, text string, lang string, kept int")
     trusted = spark.createDataFrame([(i,) for i in [*range(0, 400, 2), None]], "doc_id long")
-    got = quality.judge(docs, trusted).collect()
+    got = quality.judge(docs, trusted, trusted.limit(0)).collect()
     assert len(got) == len(rows) + len(odd)
     kept = {r.doc_id: r.kept for r in got}
     assert sum(kept[i] for i in range(1, 400, 2)) >= 197
@@ -43,5 +43,33 @@ def test_clean_texts_stay_and_junk_goes(spark):
 def test_without_trusted_texts_or_documents(spark):
     docs = spark.createDataFrame([(1, "a", "en")], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long")
-    assert quality.judge(docs, none).first().kept
-    assert quality.judge(docs.where("doc_id > 1"), none).count() == 0
+    assert quality.judge(docs, none, none).first().kept
+    assert quality.judge(docs.where("doc_id > 1"), none, none).count() == 0
+
+
+def test_harmful_texts_go_by_few_words(spark):
+    # Made-up stand-ins for insults, at about one word in 30.
+    rng = random.Random(6)
+
+    def harmful():
+        words = prose(rng, 120).split()
+        for at in rng.sample(range(120), 4):
+            words[at] = rng.choice(["grumblox", "snarfle", "vilquat"])
+        return " ".join(words)
+    rows = [(i, "en", prose(rng, 120)) for i in range(300)] + [(i, "en", harmful()) for i in range(300, 380)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    trusted, flagged = docs.where("doc_id < 200"), docs.where("doc_id between 300 and 339")
+    got = {r.doc_id: r for r in quality.judge(docs, trusted.union(docs.where("doc_id = 300")), flagged).collect()}
+    assert not any(got[i].kept for i in range(300, 380))
+    assert sum(got[i].kept for i in range(200, 300)) >= 99
+
+
+def test_harm_adds_up_by_word():
+    texts = ["a bb", "", "ccc"]
+    codes, owner = quality.symbols(texts)
+    excess = np.array([1.0, 2, 3, 4, 5, 6, 7])
+    share = quality.FLAGGED_SHARE
+
+    def word(total):
+        return np.log(1 - share + share * np.exp(total))
+    assert quality.harm_evidence(codes, owner, excess, 3) == pytest.approx([word(1) + word(9), 0, word(18)])
