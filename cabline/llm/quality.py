@@ -220,10 +220,13 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
                 model = own or load_model(folder, ALL_LANGUAGES)
                 codes, owner = symbols(rows["text"].tolist())
                 n = np.bincount(owner, minlength=len(rows))
-                each = surprise(model, codes) if model else np.ones(len(codes), np.float32)
+                # N-grams repeat: each is looked up once.
+                places, distinct = pd.factorize(codes)
+                each = surprise(model, distinct) if model else np.ones(len(distinct), np.float32)
                 flagged = load_model(folder, FLAGGED + lang) if own else None
-                harm = (harm_evidence(codes, owner, each - surprise(flagged, codes), len(rows))
+                harm = (harm_evidence(codes, owner, (each - surprise(flagged, distinct))[places], len(rows))
                         if flagged else 0.0)
+                each = each[places]
                 yield rows.drop(columns="text").assign(
                     surprise=np.bincount(owner, each, len(rows)) / np.maximum(n, 1), harm=harm, n_scored=n,
                     own_model=own is not None and lang != ALL_LANGUAGES)
