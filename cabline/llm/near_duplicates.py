@@ -11,10 +11,12 @@ shingles reaches a threshold; linked documents form groups.
    stay together, while others part after one or two steps.
 3. Small nodes are compared exhaustively, first on sketches.  What looks
    similar is then compared on full sets, which alone decides about links.
-   Independent trees repeat this, so that a pair at the threshold is missed
-   with a probability below one in a million.  Nodes that stay large at the
-   last level hold sets that agree in almost everything: they are compared in
-   blocks that share a common member.
+   Independent trees repeat this, so that a pair at a threshold of 0.85 shares
+   no root with a probability below one in a million.
+4. Branching can part similar sets of a large root, as pages of one template
+   have.  It is only the quick way to join near copies there.  All sets of large
+   roots are then joined on their rarest shingles: sets that are similar enough
+   share at least one of them.  What is in one group already is not compared.
 
 Null or empty texts, and texts without words, have an empty set and are linked
 with nothing.  Repeated rows are in one group.  A group is named by its
@@ -42,6 +44,8 @@ SMALL_NODE = 2500
 # Larger nodes branch twice per level down to this depth, then once.
 DOUBLE_LEVELS = 2
 LAST_LEVEL = 12
+# Most shingles that are told apart by how frequent they are.
+FREQUENT_SHINGLES = 1_000_000
 # Sketches that agree in fewer tokens are at most half as likely to be similar
 # as one in a million at a similarity of 0.85.
 LEAST_AGREEING = 25
@@ -92,11 +96,12 @@ def minwise_tokens(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def branch(classes: DataFrame) -> DataFrame:
-    """The small nodes of all trees: rows (node, set_key)."""
+def branch(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The small nodes of all trees, as rows (node, set_key), and the set_key of
+    all classes that were in a large root, if any."""
     roots = F.array(*[F.xxhash64(F.lit(t), F.get("sketch", F.lit(t))) for t in range(TREES)])
     level = classes.select("set_key", F.explode(roots).alias("node"))
-    small = []
+    small, crowded = [], None
     for depth in range(1, LAST_LEVEL + 1):
         sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         level = materialize(level.join(sizes, "node"), "nodes")
@@ -104,6 +109,8 @@ def branch(classes: DataFrame) -> DataFrame:
         large = level.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
+        if depth == 1:
+            crowded = large.select("set_key").distinct()
         if depth == LAST_LEVEL:
             small.append(blocks(large))
             break
@@ -115,7 +122,7 @@ def branch(classes: DataFrame) -> DataFrame:
     found = small[0]
     for more in small[1:]:
         found = found.union(more)
-    return found
+    return found, crowded
 
 
 def blocks(large: DataFrame) -> DataFrame:
@@ -127,6 +134,81 @@ def blocks(large: DataFrame) -> DataFrame:
     return own.union(shared.select(F.xxhash64("node", "part"), "set_key")).distinct()
 
 
+def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many of the sets hold, in order, and how often a sample has them.
+
+    The sample has about ten sets of any shingle that fills a node.
+    """
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(s.as_buffer(), np.int64))], ["shingle"])
+
+    sample = sets.where(F.pmod(F.xxhash64("set_key"), F.lit(max(1, SMALL_NODE // 10))) == 0)
+    counts = (sample.select("shingles").mapInArrow(unfold, "shingle long").groupBy("shingle")
+              .agg(F.count("*").alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle")
+              .limit(FREQUENT_SHINGLES).toArrow())
+    shingles, n = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as rows (set_key, shingle).
+
+    They are so many that two sets of the least similarity share one of them.
+    That holds for any common order of shingles; rarest first makes few sets meet.
+    """
+    frequent, seen = frequent_shingles(sets)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                s = np.frombuffer(value.as_buffer(), np.uint64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+                    s = s[np.argsort(np.where(frequent[at] == s, seen[at], 0), kind="stable")]
+                s = s[:len(s) - (percent * len(s) + 99) // 100 + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), key)), pa.array(s.view(np.int64))],
+                                                 ["set_key", "shingle"])
+
+    return sets.select("set_key", "shingles").mapInArrow(rarest, "set_key long, shingle long")
+
+
+def rare_nodes(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Nodes of sets that share a rare shingle and are not all in one component.
+
+    Sets outside a shingle's largest component meet all others.  Where they are
+    too many for one node, every pair of their parts has a node of its own.
+    """
+    held = materialize(rarest_shingles(sets, percent).join(
+        bounded_broadcast(components), F.col("set_key") == F.col("node"), "left").select(
+        "set_key", "shingle", F.coalesce("component", "set_key").alias("component")), "rarest")
+    shared = held.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"),
+        F.sum("n").alias("n"), F.count("*").alias("several")).where("several > 1").drop("several")
+    met = held.join(bounded_broadcast(materialize(shared, "shared")), "shingle")
+    half = SMALL_NODE // 2
+    whole = F.col("n") <= SMALL_NODE
+    inner = F.when(whole, 1).otherwise(F.ceil(F.col("most") / half)).cast("int")
+    outer = F.when(whole, 1).otherwise(F.ceil((F.col("n") - F.col("most")) / half)).cast("int")
+    key = F.xxhash64("set_key", F.lit(3))
+
+    def node(kind: str, a, b):
+        return F.xxhash64("shingle", F.lit(kind), a, b)
+
+    mine = F.pmod(key, inner).cast("int")
+    own = F.pmod(key, outer).cast("int")
+    with_main = F.transform(F.sequence(F.lit(0), inner - 1), lambda j: node("main", own, j))
+    with_outer = F.transform(F.sequence(F.lit(0), outer - 1), lambda j: node(
+        "outer", F.least(own, j), F.greatest(own, j)))
+    nodes = (F.when(whole, F.array(node("whole", F.lit(0), F.lit(0))))
+             .when(F.col("component") == F.col("main"), F.transform(
+                 F.sequence(F.lit(0), outer - 1), lambda i: node("main", i, mine)))
+             .otherwise(F.concat(with_main, with_outer)))
+    return met.select("set_key", F.explode(nodes).alias("node")).select("node", "set_key")
+
+
 def by_group(compare: Callable[[np.ndarray, pa.Array], Iterator[tuple]], names: list[str]):
     """Applies ``compare`` to the runs of equal first column of sorted batches.
 
@@ -245,7 +327,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     rows = materialize(sketches(docs, words), "sketches")
     classes = materialize(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "classes")
-    nodes = branch(classes.select("set_key", "sketch"))
+    nodes, crowded = branch(classes.select("set_key", "sketch"))
+    links = similar_pairs(docs, classes, nodes, words, percent)
+    if crowded is not None:
+        links = materialize(links, "links")
+        keys = materialize(classes.select("row_key", "set_key").join(crowded, "set_key"), "crowded")
+        sets = materialize(full_sets(docs, keys, words), "crowded-sets").dropDuplicates(["set_key"])
+        found = materialize(connected_components(links), "found")
+        nodes = rare_nodes(sets, found, percent)
+        links = links.union(similar_pairs(docs, classes, nodes, words, percent))
+    return name_groups(rows.drop("sketch"), connected_components(links))
+
+
+def similar_pairs(docs: DataFrame, classes: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets within each node."""
     alike = (nodes.join(classes.select("set_key", "sketch"), "set_key")
              .select("node", "set_key", "sketch")
              .repartition("node").sortWithinPartitions("node")
@@ -254,10 +349,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     wanted = materialize(classes.select("row_key", "set_key").join(
         groups.select("set_key").distinct(), "set_key"), "wanted")
     sets = materialize(full_sets(docs, wanted, words), "sets").dropDuplicates(["set_key"])
-    links = (groups.join(sets, "set_key").select("group", "set_key", "shingles")
-             .repartition("group").sortWithinPartitions("group")
-             .mapInArrow(by_group(similar_sets(percent), ["a", "b"]), "a long, b long"))
-    return name_groups(rows.drop("sketch"), connected_components(links))
+    return (groups.join(sets, "set_key").select("group", "set_key", "shingles")
+            .repartition("group").sortWithinPartitions("group")
+            .mapInArrow(by_group(similar_sets(percent), ["a", "b"]), "a long, b long"))
 
 
 def name_groups(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ def test_group_too_large_for_a_node(spark, monkeypatch):
     assert {r.component_id for r in nd.near_duplicate_groups(docs).collect()} == {0}
 
 
+def test_pages_of_one_template_with_few_copies(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL_NODE", 40)
+    template, rows = [f"t{i}" for i in range(120)], []
+    for i in range(300):
+        own = [f"p{i}x{j}" for j in range(11)]
+        rows.append((i, " ".join(template + own)))
+        if i % 5 == 0:
+            # Pages are 0.84 alike; this one also shares two words of its own: 0.87.
+            rows.append((1000 + i, " ".join([*template, *own[:2], *(f"q{i}x{j}" for j in range(9))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicate_groups(docs, 3, 85).collect()]
+    assert sorted(got) == sorted(brute_groups(rows, 3, 85))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_groups(docs).count() == 0
