@@ -7,7 +7,8 @@ earlier: in a document of smaller id, or earlier in the same one.
    short substrings, so equal strings have equal names.  Neighbours mostly share
    a name; together they form a stretch.  Names bring repeated text together.
 2. A stretch that occurs earlier as a whole is a repeat.  Of each different
-   stretch, one occurrence is left.
+   stretch, one occurrence is left.  A stretch whose name occurs nowhere else
+   can only repeat itself, and is left if a substring with that hash recurs in it.
 3. Different stretches of one name may still share strings.  Their texts are
    indexed: a run-length Burrows-Wheeler transform with the suffix positions at
    the ends of its runs.  Streaming over the text, the match of each position
@@ -43,7 +44,7 @@ STRETCH = 128
 INDEX_BYTES = 2_000_000
 INDEX_STRETCHES = 10_000
 
-STRETCHES = "name long, content long, doc long, row_key long, start int, n int"
+STRETCHES = "name long, content long, doc long, row_key long, start int, n int, recurs boolean"
 SPANS = "row_key long, start int, stop int"
 
 
@@ -66,6 +67,20 @@ def least_in_window(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:len(h) - (width - size)], h[width - size:])
 
 
+def recurring(h: np.ndarray, names: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether a piece that names strings occurs twice among pieces starts to stops.
+
+    Equal strings of one stretch hold its naming piece at two places, and no piece
+    between them names a string unless it is equal too: neighbours are compared.
+    """
+    width = len(h) - len(names) + 1
+    edge = np.zeros(width - 1, np.uint64)
+    naming = np.flatnonzero(~least_in_window(~np.concatenate([edge, names, edge]), width) == h)
+    equal = np.concatenate([[0], np.cumsum(h[naming[1:]] == h[naming[:-1]])])
+    first, last = np.searchsorted(naming, starts), np.searchsorted(naming, stops) - 1
+    return equal[np.maximum(first, last)] > equal[first]
+
+
 def span_hash(h: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hashes of byte spans, from the hashes of the pieces that cover them."""
     total = (stops - starts).astype(np.uint64)
@@ -101,7 +116,8 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
                 columns = [names[start].view(np.int64),
                            span_hash(h, start, start + n + length - 1).view(np.int64),
                            ids[0][first + owner], ids[1][first + owner],
-                           (start - offsets[owner]).astype(np.int32), n.astype(np.int32)]
+                           (start - offsets[owner]).astype(np.int32), n.astype(np.int32),
+                           recurring(h, names, start, start + n + length - PIECE)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
                                                  [c.split()[0] for c in STRETCHES.split(", ")])
 
@@ -110,6 +126,7 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
 
 def sort_out(found: DataFrame) -> DataFrame:
     """Marks each stretch of a repeated name as a whole repeat or as to be indexed.
+    Stretches that may repeat themselves are kept under any name.
 
     Rows come sorted by name, content and place, so each task passes over its
     rows once and holds one batch.
@@ -128,13 +145,16 @@ def sort_out(found: DataFrame) -> DataFrame:
             before_content = np.concatenate([[last_content if last_content is not None else 0], content[:-1]])
             whole = (before_name == name) & (before_content == content)
             alone = (before_name != name) & np.append(name[1:] != name[:-1], False)
+            alone &= ~batch.column(6).to_numpy(zero_copy_only=False)
             out = np.arange(len(name))[:-1]
             yield batch.take(pa.array(out[~alone[:-1]])).append_column(
                 "whole", pa.array(whole[:-1][~alone[:-1]]))
             if len(name) > 1:
                 last_name, last_content = name[-2], content[-2]
-        if held is not None and last_name == held.column(0)[0].as_py():
-            yield held.append_column("whole", pa.array([last_content == held.column(1)[0].as_py()]))
+        if held is not None:
+            name, content, recurs = (held.column(i)[0].as_py() for i in (0, 1, 6))
+            if last_name == name or recurs:
+                yield held.append_column("whole", pa.array([bool(last_name == name and last_content == content)]))
 
     return (found.repartition("name").sortWithinPartitions("name", "content", "doc", "start")
             .mapInArrow(mark, f"{STRETCHES}, whole boolean"))

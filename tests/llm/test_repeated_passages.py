@@ -46,6 +46,8 @@ def test_equals_brute_force(spark, tmp_path, monkeypatch, most_stretches):
             parts += [p[i:] if rng.random() < 0.5 else p[:i] + "#" + p[i + 1:], text(rng.randrange(40))]
         texts.append("".join(parts))
     texts += [texts[20], texts[20], texts[30]]
+    # Texts that only repeat themselves.
+    texts += ["a" * 150, "q" * 101, "One more phrase. " * 13, "-+" * 51 + text(300)]
     ids = [i * 3 - 40 for i in range(len(texts))]
     rng.shuffle(ids)
     rows = list(zip(ids, texts))
