@@ -63,12 +63,15 @@ class Encoder(dict):
     The vocabulary never joins text across a single space, so a text's ids are
     those of its space-led words in order; this dictionary remembers them by
     word.  Texts with longer runs of white space are cut by the pattern alone.
-    Names of special tokens in a text are ordinary text.
+    Texts that contain one of the vocabulary's added tokens are encoded whole by
+    the tokenizer, which gives such a token its own id.
     """
 
     def __init__(self, tokenizer_file: str, dtype: str):
         super().__init__()
-        self.tokenize = Tokenizer.from_file(tokenizer_file).model.tokenize
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.code = {"<u2": "H", "<u4": "I"}[dtype]
 
     def ids(self, text: str) -> bytes:
@@ -86,6 +89,9 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed little-endian numbers."""
+        for token in self.added:
+            if token in text:
+                return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if _SPACE_RUN.search(text):
             return self.ids(text)
         head, *words = text.split(" ")

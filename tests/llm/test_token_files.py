@@ -16,13 +16,12 @@ pytestmark = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocab
 
 # Made-up texts with the white space, scripts and lengths that splitting must survive.
 TEXTS = ["", None, " ", "   ", "a  b", "a   b", "a  \nb", "x \n  y", "\n\n z\t\t q ", "it's 'll",
-         "word " * 3000, "ñandú 東京 🙂 e  f  g", "end. ", " lead", "<|endoftext|> a",
+         "word " * 3000, "ñandú 東京 🙂 e  f  g", "end. ", " lead", "<|endoftext|> a", "b  <|endoftext|><|endoftext|>\n c",
          "line one\nline two\r\n  indented", "A" * 5000]
 
 
 def test_encoder_equals_whole_text_encoding():
     whole = Tokenizer.from_file(VOCABULARY)
-    whole.encode_special_tokens = True
     texts = [t or "" for t in TEXTS]
     for text, packed in zip(texts, map(tf.Encoder(VOCABULARY, "<u2").encode, texts)):
         assert np.frombuffer(packed, "<u2").tolist() == whole.encode(
@@ -35,7 +34,6 @@ def test_round_trip_with_null_and_repeated_ids(spark, scratch):
     index = tf.write_token_files(docs, f"{scratch}/out", VOCABULARY)
     got = tf.token_digests(spark, f"{scratch}/out").collect()
     whole, start, expected = Tokenizer.from_file(VOCABULARY), 0, []
-    whole.encode_special_tokens = True
     for doc_id, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0,
                                                        r[1] is not None, r[1] or "")):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
