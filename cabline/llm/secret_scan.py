@@ -4,7 +4,8 @@ Known forms are assignments to password-like names, access key ids and long
 hexadecimal strings.  Beyond them, every long unbroken string of an encoding's
 characters is tested for randomness:
 
-* Its encoding (hexadecimal, base 32 or base 64) is inferred from its letters.
+* Its encoding (hexadecimal, base 32, letters with digits or base 64) is inferred
+  from its letters.
 * It must pass as random: a chi-squared test of uniform use of the alphabet, a
   test of the number of runs above and below the alphabet's middle, and one of
   serial correlation.
@@ -31,9 +32,18 @@ KNOWN_FORMS = {
 KINDS = [*KNOWN_FORMS, "random"]
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
-# Encodings in order of preference: pattern, alphabet.
-HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Encodings in order of preference: pattern, alphabet.  Letters with digits must
+# have a digit, as ordinary words have none.
+CAPITALS, LETTERS, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ENCODINGS = {
+    "^[0-9a-f]+$": DIGITS + "abcdef",
+    "^[0-9A-F]+$": DIGITS + "ABCDEF",
+    "^[A-Z2-7]+$": CAPITALS + "234567",
+    "^[a-z]*[0-9][0-9a-z]*$": DIGITS + LETTERS,
+    "^[A-Z]*[0-9][0-9A-Z]*$": DIGITS + CAPITALS,
+    "^[A-Za-z]*[0-9][0-9A-Za-z]*$": CAPITALS + LETTERS + DIGITS,
+}
+BASE64 = CAPITALS + LETTERS + DIGITS + "+/"
 
 # Ordinary text: chance that two letters are equal, its spread between words
 # (sum of cubed letter shares less the squared chance), and the chance that
@@ -73,8 +83,7 @@ def randomness(value: Column) -> Column:
     """Strength of evidence that a string is random and not ordinary text: the
     negative logarithm of a bound on the chance of text like it; 0 if it fails
     as random."""
-    alphabet = (F.when(value.rlike("^[0-9a-f]+$"), HEX).when(value.rlike("^[A-Z2-7]+$"), BASE32)
-                .otherwise(BASE64))
+    alphabet = F.coalesce(*[F.when(value.rlike(p), F.lit(a)) for p, a in ENCODINGS.items()], F.lit(BASE64))
     sizes = F.length(alphabet).cast("double")
     facts = F.struct(
         F.length(value).cast("double").alias("n"), sizes.alias("k"),
