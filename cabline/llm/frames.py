@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabline.session import new_run_dir
+from cabline.session import bounded_broadcast, new_run_dir
+
+# Spark's row ids hold the partition above so many bits, and the row within it below.
+ROW_BITS = 33
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -22,3 +26,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a table folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def in_order(df: DataFrame, *order: Column) -> DataFrame:
+    """Sorts by ``order`` and adds each row's ``place`` from 0.
+
+    Tasks sort ranges of the rows.  A row's place is the number of rows in
+    earlier ranges, one sum per range, plus its place within its own.  Ties are
+    spread over ranges too.
+    """
+    ties = df.withColumn("_tie", F.monotonically_increasing_id())
+    stored = materialize(ties.orderBy(*order, "_tie").drop("_tie").withColumn(
+        "_id", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_id", ROW_BITS)
+    sizes = stored.groupBy(part.alias("_part")).count().orderBy("_part").collect()
+    before, total = [], 0
+    for row in sizes:
+        before.append((row["_part"], total))
+        total += row["count"]
+    starts = df.sparkSession.createDataFrame(before, "_part long, _before long")
+    inside = F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return (stored.withColumn("_part", part).join(bounded_broadcast(starts), "_part")
+            .withColumn("place", F.col("_before") + inside).drop("_id", "_part", "_before"))

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.llm import benchmark_overlap as overlaps
+from cabline.llm import fill_in_middle as middles
 from cabline.llm import mixture, quality, token_files
 from cabline.llm import secret_scan as secrets
 from cabline.llm import url_filter as urls
 from cabline.llm.frames import materialize, read_table
+from cabline.llm.importance_resampling import resample
 from cabline.llm.license_scan import find_licenses
 from cabline.llm.near_duplicates import near_duplicate_groups
 from cabline.llm.repeated_passages import remove_repeats
+from cabline.llm.subword_likelihood import score_texts
 from cabline.session import bounded_broadcast, new_run_dir
 
 
@@ -103,3 +106,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence families named in every document."""
     return find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws a tenth of the longer documents, those most like the benchmark texts first."""
+    ranked = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                      percent=10, keep=["doc_id"])
+    return ranked.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents rearranged for filling in their middle, and of the texts restored."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return middles.fill_in_middle(docs).select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(middles.restore(output, form), 256).alias("restored_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under the subword spelling model."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_texts(read_table(spark, tables_dir, "documents"), vocabulary)
