@@ -38,3 +38,8 @@ def add_calendar(df: DataFrame, ts: str = "pickup_datetime",
         "year": F.year(c),
     }
     return df.withColumns({f"pickup_{p}": exprs[p] for p in parts})
+
+
+def hour_start(ts: Column) -> Column:
+    """The wall-clock time cut to its full hour, without a detour over a time zone."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from cabline.functions.codecs import fingerprint, utf8_text
 from cabline.functions.features import is_airport_trip
 from cabline.functions.times import add_calendar, parse_trip_time, trip_duration_minutes
+from cabline.operators.messages import closes_early
 from cabline.schema import (
     GOLD_FEATURES, MONEY_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, UNKNOWN,
     ZONE_ATTRIBUTES, ZONE_ROLES,
@@ -92,8 +93,8 @@ def parsed_trip(payload: Column) -> Column:
     copying the parser into every later predicate.  The payload is read as the
     only element of a list, so text after the object makes it malformed.
     """
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(TRIP_SCHEMA),
-                         {"allowSingleQuotes": "false"})
+    whole = F.when(~closes_early(payload), F.concat(F.lit("["), payload, F.lit("]")))
+    listed = F.from_json(whole, ArrayType(TRIP_SCHEMA), {"allowSingleQuotes": "false"})
     return F.inline(F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))))
 
 

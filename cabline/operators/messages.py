@@ -34,13 +34,23 @@ def lenient_json(text: Column) -> Column:
     return F.regexp_replace(text, _NON_NUMERIC, "${before}0")
 
 
+def closes_early(payload: Column) -> Column:
+    """True when a closing bracket follows the text's first JSON value.
+
+    Such a text ends a list that it is put in, so that what follows goes unseen.
+    As a member of an object it is malformed.  Few payloads have a bracket at all.
+    """
+    member = F.concat(F.lit('{"member":'), lenient_json(payload), F.lit("}"))
+    return payload.contains("]") & F.json_object_keys(member).isNull()
+
+
 def object_keys(payload: Column) -> Column:
     """Top-level keys of a JSON object; null if the text is not one object.
 
     In brackets, an object with other text after it is no valid list.
     """
     lenient = lenient_json(payload)
-    alone = ~lenient.rlike(_SINGLE_QUOTED) & (F.json_array_length(F.concat(F.lit("["), lenient, F.lit("]"))) == 1)
+    alone = ~closes_early(payload) & ~lenient.rlike(_SINGLE_QUOTED) & (F.json_array_length(F.concat(F.lit("["), lenient, F.lit("]"))) == 1)
     return F.when(alone, F.json_object_keys(lenient))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import (
@@ -295,20 +296,28 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
                    seed: int = 42) -> Comparison:
     """Fits each regressor on ``train`` and scores it on ``test``.
 
-    The caller persists both sides; each fit reads the cached training rows.
+    The caller persists both sides.  Their features are coded once and cached;
+    every fit and score reads the coded rows.
     """
     fs = PRESETS[preset] if isinstance(preset, str) else preset
     text_cols = list(fs.one_hot) + list(fs.label_coded)
     levels = collect_levels(train, text_cols) if text_cols else {}
     enc = build_encoding(fs, levels)
     ests = estimators(fs, ridge_reg_param(train, ridge_alpha), seed)
-    n_train, n_test = train.count(), test.count()
-    models, metrics = {}, []
-    for name in model_types:
-        model = Pipeline(stages=enc.stages + [ests[name]]).fit(train)
-        m = regression_metrics(model.transform(test)).first()
-        models[name] = model
-        metrics.append((name, n_train, n_test, m["rmse"], m["mae"], m["r2"]))
+    coder = Pipeline(stages=enc.stages).fit(train)
+    coded = [coder.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+             for rows in (train, test)]
+    try:
+        n_train, n_test = (rows.count() for rows in coded)
+        models, metrics = {}, []
+        for name in model_types:
+            fitted = ests[name].fit(coded[0])
+            m = regression_metrics(fitted.transform(coded[1])).first()
+            models[name] = PipelineModel(coder.stages + [fitted])
+            metrics.append((name, n_train, n_test, m["rmse"], m["mae"], m["r2"]))
+    finally:
+        for rows in coded:
+            rows.unpersist()
     return Comparison(models, metrics, enc.names, levels, n_train, n_test)
 
 

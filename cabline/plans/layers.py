@@ -119,9 +119,10 @@ def read_silver(spark: SparkSession, silver_path: str, fmt: str = "parquet") ->
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str,
-               target: str = "fare_amount", fmt: str = "parquet") -> None:
-    """Rebuilds a Gold table in full, unpartitioned, from stored Silver."""
-    write_layer(to_gold(read_silver(spark, silver_path, fmt), target), gold_path, fmt)
+               target: str = "fare_amount", fmt: str = "parquet", carry: tuple[str, ...] = ()) -> None:
+    """Rebuilds a Gold table in full, unpartitioned, from stored Silver; ``carry``
+    names Silver columns to keep beside the features."""
+    write_layer(to_gold(read_silver(spark, silver_path, fmt), target, carry), gold_path, fmt)
 
 
 @dataclass
@@ -129,6 +130,14 @@ class LayerPaths:
     """Locations of one pipeline's layers under a common root."""
     root: str
 
+    @property
+    def topic(self) -> str:
+        return f"{self.root}/topic"
+
+    @property
+    def runs(self) -> str:
+        return f"{self.root}/runs"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze"

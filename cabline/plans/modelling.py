@@ -38,8 +38,11 @@ def split_rows(spark: SparkSession, tables_dir: str, target: str = "fare_amount"
                engineered: bool = False) -> DataFrame:
     """Gold (or the engineered set) with lineage and a ``split`` column."""
     gold = gold_rows(spark, tables_dir, target, lineage=True)
-    if engineered:
-        gold = engineer_features(gold)
+    return split_gold(engineer_features(gold) if engineered else gold)
+
+
+def split_gold(gold: DataFrame) -> DataFrame:
+    """Adds the ``split`` column to Gold rows that carry their lineage."""
     return assign_split(gold, list(LINEAGE_KEYS), TEST_SHARE, SPLIT_SEED)
 
 
@@ -99,8 +102,13 @@ def train(spark: SparkSession, tables_dir: str, preset: str = "gold",
           target: str = "fare_amount") -> TrainingRun:
     """Fits the five regressors of a preset on the training split."""
     engineered = preset in ("engineered", "report")
-    root = new_run_dir(spark, f"train-{preset}")
-    prepared = prepare_split(spark, split_rows(spark, tables_dir, target, engineered), root)
+    return train_on(split_rows(spark, tables_dir, target, engineered), preset,
+                    new_run_dir(spark, f"train-{preset}"))
+
+
+def train_on(rows: DataFrame, preset: str, root: str) -> TrainingRun:
+    """Fits the five regressors of a preset on split rows; files go under ``root``."""
+    prepared = prepare_split(rows.sparkSession, rows, root)
     train_df = prepared.where(F.col("split") == "train")
     test_df = prepared.where(F.col("split") == "test")
     comparison = models.compare_models(train_df, test_df, preset)

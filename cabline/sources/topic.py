@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabline.operators.messages import lenient_json
+from cabline.operators.messages import lenient_json, object_keys
 from cabline.schema import ENVELOPE_SCHEMA
 
 # Producer settings of the replay job: every replica acknowledges, five
@@ -107,9 +107,9 @@ def peek_messages(envelopes: DataFrame, n: int = 5) -> DataFrame:
         first = envelopes.where((F.col("partition") < p)
                                 | ((F.col("partition") == p) & (F.col("offset") <= o)))
     first = first.dropDuplicates(["topic", "partition", "offset"])
-    text = lenient_json(F.make_valid_utf8(F.col("value").cast("string")))
-    keys = F.json_object_keys(text)
-    fields = F.json_tuple(text, "tpep_pickup_datetime", "PULocationID", "DOLocationID",
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    keys = object_keys(text)
+    fields = F.json_tuple(F.when(keys.isNotNull(), lenient_json(text)), "tpep_pickup_datetime", "PULocationID", "DOLocationID",
                           "total_amount")
     return (first
             .select("partition", "offset",
