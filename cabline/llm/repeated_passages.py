@@ -18,14 +18,15 @@ earlier: in a document of smaller id, or earlier in the same one.
    many places has, is resolved by grouping hashes of all its strings.
 
 Null texts count as empty; null ids come first.  Documents of equal id start at
-the same place, so neither repeats the other; rows equal in id and text get the
-same result.
+the same place, so neither repeats the other.  Rows equal in id and text get the
+same result, that of one such row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,31 +133,33 @@ def sort_out(found: DataFrame) -> DataFrame:
     rows once and holds one batch.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_name = last_content = None
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        before = held = None
+        for batch in chain((b for b in batches if b.num_rows), [None]):
+            rows = pa.concat_batches([r for r in (held, batch) if r is not None]) if held or batch else None
+            if rows is None:
+                return
             # The last row is held back until the name after it is known.
-            batch = pa.concat_batches([held, batch]) if held is not None else batch
-            held, batch = batch.slice(batch.num_rows - 1), batch.slice(0, batch.num_rows)
-            name, content = (batch.column(i).to_numpy() for i in (0, 1))
-            before_name = np.concatenate([[last_name if last_name is not None else ~name[0]], name[:-1]])
-            before_content = np.concatenate([[last_content if last_content is not None else 0], content[:-1]])
-            whole = (before_name == name) & (before_content == content)
-            alone = (before_name != name) & np.append(name[1:] != name[:-1], False)
-            alone &= ~batch.column(6).to_numpy(zero_copy_only=False)
-            out = np.arange(len(name))[:-1]
-            yield batch.take(pa.array(out[~alone[:-1]])).append_column(
-                "whole", pa.array(whole[:-1][~alone[:-1]]))
-            if len(name) > 1:
-                last_name, last_content = name[-2], content[-2]
-        if held is not None:
-            name, content, recurs = (held.column(i)[0].as_py() for i in (0, 1, 6))
-            if last_name == name or recurs:
-                yield held.append_column("whole", pa.array([bool(last_name == name and last_content == content)]))
-
-    return (found.repartition("name").sortWithinPartitions("name", "content", "doc", "start")
+            n = rows.num_rows - (batch is not None)
+            held = rows.slice(n)
+            name, content, doc, key, start = (rows.column(i).to_numpy() for i in range(5))
+            earlier = [np.append(0 if before is None else before[i], values[:-1])
+                       for i, values in enumerate((name, content, doc, key, start))]
+            same_name = earlier[0] == name
+            same_name[0] &= before is not None
+            same = same_name & (earlier[1] == content)
+            first = np.maximum.accumulate(np.where(same, -1, np.arange(len(name))))
+            first_doc = np.where(first < 0, 0 if before is None else before[5], doc[first])
+            within = same & (earlier[2] == doc) & (earlier[3] == key)
+            # Rows of the table that are equal share their stretches: one of each is enough.
+            copied = within & (earlier[4] == start)
+            whole = (same & (doc > first_doc)) | within
+            alone = ~same_name & np.append(name[1:] != name[:-1], True) & ~rows.column(6).to_numpy(zero_copy_only=False)
+            kept = np.flatnonzero(~(copied | alone)[:n])
+            yield rows.take(pa.array(kept)).append_column("whole", pa.array(whole[kept]))
+            if n:
+                before = [values[n - 1] for values in (name, content, doc, key, start, first_doc)]
+
+    return (found.repartition("name").sortWithinPartitions("name", "content", "doc", "row_key", "start")
             .mapInArrow(mark, f"{STRETCHES}, whole boolean"))
 
 
@@ -176,9 +179,14 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
             return order
 
 
-def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
+def repeated_starts(texts: list[bytes], length: int, ids: np.ndarray | None = None,
+                    keys: np.ndarray | None = None) -> np.ndarray:
     """Which positions of the joined texts start a string of ``length`` bytes
-    that also starts earlier.  Each text is followed by one end mark."""
+    that also starts earlier.  Each text is followed by one end mark.
+
+    Texts come in order of their documents' ``ids``, then ``keys``.  Documents of
+    equal id and different keys do not repeat each other.
+    """
     data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + len(texts)
     data[np.cumsum([len(t) + 1 for t in texts]) - 1] = np.arange(len(texts))
     order = suffix_order(data)
@@ -201,17 +209,32 @@ def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
     # Neighbours with long matches share their string; its first start stays.
     groups = np.flatnonzero(~long[order])
     first = np.minimum.reduceat(order, groups)
+    sizes = np.diff(np.append(groups, len(order)))
     repeated = np.empty(len(data), bool)
-    repeated[order] = order != np.repeat(first, np.diff(np.append(groups, len(order))))
+    repeated[order] = order != np.repeat(first, sizes)
+    if ids is not None and ((np.diff(ids) == 0) & (np.diff(keys) != 0)).any():
+        owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+        group, origin = np.empty(len(data), np.int64), np.empty(len(data), np.int64)
+        group[order], origin[order] = np.repeat(np.arange(len(groups)), sizes), np.repeat(first, sizes)
+        by_group = np.lexsort([place, group])
+        last = np.append(by_group[0], by_group[:-1])
+        own = np.empty(len(data), bool)
+        own[by_group] = (group[last] == group[by_group]) & (keys[owner[last]] == keys[owner[by_group]])
+        repeated &= own | (ids[owner[origin]] < ids[owner])
     return repeated
 
 
 def indexed_repeats(texts: DataFrame, length: int) -> DataFrame:
     """Spans of repeated strings among (name, doc, start, row_key, bytes) rows."""
     def spans_of(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.sort_by([("doc", "ascending"), ("start", "ascending")])
+        rows = rows.sort_by([("doc", "ascending"), ("row_key", "ascending"), ("start", "ascending")])
+        ids, keys, places = (rows[c].to_numpy() for c in ("doc", "row_key", "start"))
+        # Equal rows of the table bring the same passage more than once.
+        new = np.append(True, (np.diff(keys) != 0) | (np.diff(places) != 0))
+        if not new.all():
+            rows, ids, keys = rows.filter(pa.array(new)), ids[new], keys[new]
         texts = rows["bytes"].to_pylist()
-        repeated = np.flatnonzero(repeated_starts(texts, length)) if texts else np.empty(0, np.int64)
+        repeated = np.flatnonzero(repeated_starts(texts, length, ids, keys)) if texts else np.empty(0, np.int64)
         begins = np.cumsum([0, *[len(t) + 1 for t in texts[:-1]]])
         owner = np.searchsorted(begins, repeated, "right") - 1
         start = rows["start"].to_numpy()[owner] + repeated - begins[owner]
@@ -263,9 +286,14 @@ def hashed_repeats(texts: DataFrame, length: int) -> DataFrame:
                     ["name", "doc", "row_key", "start", "value"])
 
     strings = texts.mapInArrow(hashes, "name long, doc long, row_key long, start int, value long")
-    first = strings.groupBy("name", "value").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return strings.join(first, ["name", "value"]).where(F.struct("doc", "start") > F.col("first")).select(
+    own = strings.groupBy("name", "value", "doc", "row_key").agg(F.min("start").alias("own"), F.max("start").alias("last"))
+    first = own.groupBy("name", "value").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("most"), F.max(F.col("last") > F.col("own")).alias("within"))
+    first = first.where("most > first or within").drop("most", "within")
+    found = strings.join(first, ["name", "value"])
+    again = found.where("doc = first").join(
+        own.where("last > own").select("name", "value", "doc", "row_key", "own"), ["name", "value", "doc", "row_key"])
+    return found.where("doc > first").drop("first").unionByName(again.where("start > own").drop("first", "own")).select(
         "row_key", "start", (F.col("start") + length).alias("stop"))
 
 

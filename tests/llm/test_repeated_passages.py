@@ -13,15 +13,18 @@ from cabline.llm import repeated_passages as rp
 
 def brute(rows, length):
     """(doc_id, bytes, removed, spans, digest) of each row by direct search."""
-    seen, out = set(), []
-    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+    out, earlier, same_id, last = [], set(), set(), object()
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
+        if doc_id != last:
+            earlier, same_id, last = earlier | same_id, set(), doc_id
         data = (text or "").encode()
-        gone = bytearray(len(data))
+        gone, own = bytearray(len(data)), set()
         for p in range(len(data) - length + 1):
             s = data[p:p + length]
-            if s in seen:
+            if s in earlier or s in own:
                 gone[p:p + length] = b"\1" * length
-            seen.add(s)
+            own.add(s)
+        same_id |= own
         runs = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
         rest = bytes(b for b, g in zip(data, gone) if not g)
         out.append((doc_id, len(data), sum(gone), runs, sha256(rest).hexdigest()))
@@ -51,10 +54,16 @@ def test_equals_brute_force(spark, tmp_path, monkeypatch, most_stretches):
     ids = [i * 3 - 40 for i in range(len(texts))]
     rng.shuffle(ids)
     rows = list(zip(ids, texts))
+    # Rows that are equal, or equal in id only, do not start before one another.
+    new = text(600)
+    rows += [(5000, new)] * 2 + [(5001, new + "!"), (6000, text(300) + passages[4])] * 2
+    rows += [(7000, s + text(150) + s) for s in [text(130)] * 3] + [(None, new[:400]), (None, new[:300]), (None, "b" * 120)]
     spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, name string").repartition(
         5).write.parquet(f"{tmp_path}/documents.parquet")
-    got = sorted(map(tuple, queries.repeated_passages(spark, str(tmp_path)).collect()))
-    assert got == brute(rows, 100)
+    def key(row):
+        return row[0] is not None, row[0] or 0, row[1:]
+    got = sorted(map(tuple, queries.repeated_passages(spark, str(tmp_path)).collect()), key=key)
+    assert got == sorted(brute(rows, 100), key=key)
 
 
 def test_null_and_repeated_ids_and_empty_table(spark):
