@@ -37,8 +37,8 @@ END = ""  # stands for the end of a text among its words
 END_SHARE = 0.001  # of tokens are ends, before any was seen
 ZIPF_SHIFT = 2.7
 # Words that make up at least one in so many tokens are joined by broadcast.
-# There are at most as many of them.
-FREQUENT = 10_000
+# There are at most as many of them, and the end.
+FREQUENT = 50_000
 FOLDS = 10
 
 
@@ -125,12 +125,16 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         "word", "all", (c > 0).cast("long").alias("known"),
         F.log10((c + 0.1) / (train_tokens + 0.1 * (distinct + 1))).alias("base"),
         ((seen - log(train_tokens + new)) / log(10)).alias("model"), (spelled / log(10)).alias("spelled"))
-    frequent = F.col("all") * FREQUENT >= tokens
+    frequent = (F.col("word") == END) | (F.col("all") * FREQUENT >= tokens)
     common = F.broadcast(words.where(frequent).drop("all"))
-    scored = bags.join(common, "word").unionByName(
-        bags.join(common.select("word"), "word", "left_anti").join(words.where(~frequent).drop("all"), "word"))
+    # Every document's id travels with one of its words only, the frequent end.
+    rare = bags.drop("doc_id").join(common.select("word"), "word", "left_anti").join(
+        words.where(~frequent).drop("all"), "word")
+    scored = bags.withColumn("doc_id", F.when(F.col("word") == END, F.col("doc_id"))).join(common, "word").unionByName(
+        rare, allowMissingColumns=True)
     n = F.col("n")
-    return scored.groupBy("row", "doc_id").agg(
+    return scored.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.sum("n").alias("n_tokens"), F.sum(n * F.col("known")).alias("n_known"),
         F.sum(n * F.col("base")).alias("base_score"), F.sum(n * F.col("model")).alias("score"),
         F.sum(n * F.col("spelled")).alias("spelling_score")).select(
