@@ -28,9 +28,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame
@@ -44,7 +46,7 @@ ORDER = 5
 # Characters are numbered below 2**BITS; those of higher code points share numbers.
 BITS = 12
 PLAIN = 3072
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 # Characters' worth of weight of a language's mean in a text's perplexity.
 PRIOR_CHARS = 60
 # One in so many trusted texts sets the limits instead of training the model.
@@ -152,7 +154,6 @@ def part_name(lang: Column) -> Column:
     return F.concat(F.lit("x"), F.hex(F.encode(lang, "utf-8")))
 
 
-@lru_cache(maxsize=8)
 def load_model(folder: str, lang: str) -> dict[tuple[int, str], tuple[np.ndarray, np.ndarray]] | None:
     """A language's sorted n-gram codes and values by order and kind, or None."""
     store, root = file_system(folder)
@@ -160,11 +161,19 @@ def load_model(folder: str, lang: str) -> dict[tuple[int, str], tuple[np.ndarray
     if store.get_file_info(path).type == FileType.NotFound:
         return None
     files = [f.path for f in store.get_file_info(FileSelector(path)) if f.path.endswith(".parquet")]
-    table = pd.concat([pq.ParquetFile(store.open_input_file(f)).read().to_pandas() for f in files])
+    parts: dict[tuple[int, str], list[tuple[np.ndarray, np.ndarray]]] = {}
+    for file in files:
+        for batch in pq.ParquetFile(store.open_input_file(file)).iter_batches(columns=["order", "kind", "gram", "value"]):
+            order, kind, gram, value = batch.columns
+            order, seen = order.to_numpy(), pc.equal(kind, "seen").to_numpy(zero_copy_only=False)
+            for key in product(np.unique(order).tolist(), ("seen", "context")):
+                here = (order == key[0]) & (seen == (key[1] == "seen"))
+                parts.setdefault(key, []).append((gram.to_numpy()[here], value.to_numpy()[here].astype(np.float32)))
     model = {}
-    for key, rows in table.groupby(["order", "kind"]):
-        rows = rows.sort_values("gram")
-        model[key] = rows["gram"].to_numpy(), rows["value"].to_numpy(np.float32)
+    for key in list(parts):
+        grams, values = map(np.concatenate, zip(*parts.pop(key)))
+        by_gram = np.argsort(grams)
+        model[key] = grams[by_gram], values[by_gram]
     return model
 
 
@@ -213,17 +222,19 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
     """Adds to (..., lang, text) rows: surprise (mean per character), harm, n_scored
     and own_model (whether their language has one); drops the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The tables are dropped with the task: its worker goes on to other jobs.
+        load = lru_cache(maxsize=8)(load_model)
         for batch in batches:
             for rows in text_slices(batch):
                 lang = rows["lang"].iloc[0]
-                own = load_model(folder, lang)
-                model = own or load_model(folder, ALL_LANGUAGES)
+                own = load(folder, lang)
+                model = own or load(folder, ALL_LANGUAGES)
                 codes, owner = symbols(rows["text"].tolist())
                 n = np.bincount(owner, minlength=len(rows))
                 # N-grams repeat: each is looked up once.
                 places, distinct = pd.factorize(codes)
                 each = surprise(model, distinct) if model else np.ones(len(distinct), np.float32)
-                flagged = load_model(folder, FLAGGED + lang) if own else None
+                flagged = load(folder, FLAGGED + lang) if own else None
                 harm = (harm_evidence(codes, owner, (each - surprise(flagged, distinct))[places], len(rows))
                         if flagged else 0.0)
                 each = each[places]

@@ -42,7 +42,7 @@ PIECE = 32
 # Longest stretch, in strings.
 STRETCH = 128
 # Bytes indexed at once, and stretches of one name beyond which hashes are used.
-INDEX_BYTES = 2_000_000
+INDEX_BYTES = 500_000
 INDEX_STRETCHES = 10_000
 
 STRETCHES = "name long, content long, doc long, row_key long, start int, n int, recurs boolean"
@@ -165,18 +165,24 @@ def sort_out(found: DataFrame) -> DataFrame:
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """All suffixes in lexicographic order, by doubling the compared length."""
-    n, size = len(symbols), 1
-    rank = symbols.astype(np.int64)
+    n = len(symbols)
+    bits = int(symbols.max() + 1).bit_length()
+    # As many symbols as fit into one number are compared from the start.
+    size = max(62 // bits, 1)
+    key = np.zeros(n, np.int64)
+    for i in range(size):
+        key <<= bits
+        key[:max(n - i, 0)] += symbols[i:] + 1
+    rank = np.empty(n, np.int64)
     while True:
-        after = np.zeros(n, np.int64)
-        after[:n - size] = rank[size:] + 1
-        key = rank * (int(after.max()) + 1) + after
         order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        size *= 2
         if size >= n or rank[order[-1]] == n - 1:
             return order
+        after = np.zeros(n, np.int64)
+        after[:n - size] = rank[size:] + 1
+        key = rank * (int(after.max()) + 1) + after
+        size *= 2
 
 
 def repeated_starts(texts: list[bytes], length: int, ids: np.ndarray | None = None,
@@ -286,15 +292,17 @@ def hashed_repeats(texts: DataFrame, length: int) -> DataFrame:
                     ["name", "doc", "row_key", "start", "value"])
 
     strings = texts.mapInArrow(hashes, "name long, doc long, row_key long, start int, value long")
-    own = strings.groupBy("name", "value", "doc", "row_key").agg(F.min("start").alias("own"), F.max("start").alias("last"))
-    first = own.groupBy("name", "value").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("most"), F.max(F.col("last") > F.col("own")).alias("within"))
-    first = first.where("most > first or within").drop("most", "within")
-    found = strings.join(first, ["name", "value"])
-    again = found.where("doc = first").join(
-        own.where("last > own").select("name", "value", "doc", "row_key", "own"), ["name", "value", "doc", "row_key"])
-    return found.where("doc > first").drop("first").unionByName(again.where("start > own").drop("first", "own")).select(
-        "row_key", "start", (F.col("start") + length).alias("stop"))
+    stop = (F.col("start") + length).alias("stop")
+    place = F.struct("doc", "start")
+    if texts.groupBy("doc").agg((F.min("row_key") < F.max("row_key")).alias("tied")).where("tied").isEmpty():
+        first = strings.groupBy("name", "value").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        return strings.join(first.where("last > first").drop("last"), ["name", "value"]).where(
+            place > F.col("first")).select("row_key", "start", stop)
+    # Documents that share an id repeat earlier ones and themselves, not each other.
+    own = strings.groupBy("name", "value", "doc", "row_key").agg(F.min("start").alias("own"))
+    first = own.groupBy("name", "value").agg(F.min("doc").alias("first"))
+    return strings.join(own, ["name", "value", "doc", "row_key"]).join(first, ["name", "value"]).where(
+        "doc > first or start > own").select("row_key", "start", stop)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Texts are hashed in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
