@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.functions.features import clip
+from cabline.operators.quantiles import exact_quantiles
 
 # Past this many bandwidths a Gaussian term underflows to exactly 0.0.
 _KERNEL_REACH = 39.0
@@ -199,8 +200,7 @@ def box_stats(df: DataFrame, by: str, col: str, keys: Sequence[int]) -> DataFram
     counts = (rows.where(F.col("v").isNotNull()).groupBy(by, "v")
               .agg(F.count(F.lit(1)).alias("c"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quart = counts.groupBy(by).agg(
-            F.percentile("v", [0.25, 0.5, 0.75], F.col("c")).alias("q")).select(
+        quart = exact_quantiles(counts, by, [0.25, 0.5, 0.75]).select(
             by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
             F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
         low = F.col("q1") - F.lit(1.5) * F.col("iqr")

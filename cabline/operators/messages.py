@@ -191,3 +191,14 @@ def repeated_messages(bronze: DataFrame) -> DataFrame:
         (F.col("copies") - F.col("envelopes")).alias("exact_repeats"),
         "first_broker_time", "last_broker_time",
         spread.alias("spread_seconds"))
+
+
+def unsent_messages(messages: DataFrame, sent: DataFrame) -> DataFrame:
+    """The ``(key, value)`` messages that ``sent`` lacks, each as often as it lacks it.
+
+    Equal messages are counted on both sides, so a repeated trip is sent
+    exactly as often as it is repeated.
+    """
+    both = messages.select("key", "value", F.lit(1).alias("__n")).union(sent.select("key", "value", F.lit(-1)))
+    missing = both.groupBy("key", "value").agg(F.sum("__n").cast("int").alias("__n")).where(F.col("__n") > 0)
+    return missing.select("key", "value", F.explode(F.array_repeat(F.lit(0), F.col("__n")))).select("key", "value")

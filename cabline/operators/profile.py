@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabline.operators.quantiles import exact_quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -36,7 +38,7 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
     Exact quartiles (the default) are interpolated at (count - 1) * p.  Each
     column's distinct values are counted first in one distributed aggregate,
     and every statistic is then taken from those counts, so no single task
-    ever merges per-task value maps.  With ``approx`` the quartiles come from
+    ever holds all values of a large column.  With ``approx`` the quartiles come from
     a mergeable sketch with rank error at most count / ``accuracy``, in a
     single pass over the rows.
     """
@@ -52,12 +54,12 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
         v, c = F.col("v"), F.col("c")
         first = counts.groupBy("k").agg(
             F.sum(c).alias("n"), (F.sum(v * c) / F.sum(c)).alias("mean"),
-            F.min(v).alias("min"), F.max(v).alias("max"),
-            F.percentile(v, list(QUARTILES), c).alias("q"))
+            F.min(v).alias("min"), F.max(v).alias("max"))
         # One row per described column: a bound fixed by the call.
         spread = counts.join(F.broadcast(first.select("k", "mean")), "k").groupBy("k").agg(
             F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("ss"))
-        stats = {r["k"]: r for r in first.join(spread, "k").collect()}
+        quartiles = exact_quantiles(counts, "k", QUARTILES)
+        stats = {r["k"]: r for r in first.join(spread, "k").join(quartiles, "k").collect()}
     finally:
         counts.unpersist()
     rows = []

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabline.functions.features import payment_label, weekday_label
+from cabline.functions.times import hour_start
 from cabline.operators.curate import attach_zones
 
 
@@ -250,3 +251,26 @@ def late_arrivals(df: DataFrame, broker_time: str = "kafka_timestamp") -> DataFr
         (days_after > 0).alias("after_month_end"),
         running.cast("bigint").alias("month_trips_so_far"),
         (F.lit(100.0) * running / F.sum("trips").over(whole)).alias("month_share_pct"))
+
+
+def peak_under_way(trips: DataFrame) -> DataFrame:
+    """Per clock hour the most trips under way at one moment, and the first such moment.
+
+    A trip counts from its pickup up to, but without, its dropoff, in every
+    hour that it touches.  Starts and ends are first netted per moment, so an
+    hour is put in order by its distinct moments, not by its trips.
+    """
+    hour = F.expr("interval 1 hour")
+    last = hour_start(F.col("dropoff_datetime") - F.expr("interval 1 microsecond"))
+    hours = trips.select("pickup_datetime", "dropoff_datetime", F.explode(F.sequence(
+        hour_start(F.col("pickup_datetime")), last, hour)).alias("hour_start"))
+    start = F.struct(F.greatest("pickup_datetime", "hour_start").alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))
+    moments = (hours.select("hour_start", F.inline(F.array(start, end)))
+               .where(F.col("at") < F.col("hour_start") + hour)
+               .groupBy("hour_start", "at").agg(F.sum("change").alias("change")))
+    so_far = Window.partitionBy("hour_start").orderBy("at")
+    running = moments.select("hour_start", "at", F.sum("change").over(so_far).alias("under_way"))
+    return running.groupBy("hour_start").agg(
+        F.max("under_way").alias("peak_trips"),
+        F.min_by("at", F.struct(-F.col("under_way"), F.col("at"))).alias("peak_at"))

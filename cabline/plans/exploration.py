@@ -182,3 +182,8 @@ def sample_trips(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: in
     keys = ["source_partition", "source_offset"]
     return sampling.sample_rows(trip_rows(spark, tables_dir), n, seed, keys).select(
         *keys, "fare_amount", "trip_distance", "pickup_datetime")
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxis needed at once: the most trips under way at one moment of each hour."""
+    return reports.peak_under_way(trip_rows(spark, tables_dir))

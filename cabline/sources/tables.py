@@ -8,12 +8,18 @@ no history; a table format with a transaction log gives both.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.operators.curate import type_zones
+from cabline.schema import TRIP_FIELDS
+
+# Column types of a raw trip file, where times are times and not yet text.
+RAW_TRIP_TYPES = {name: "timestamp_ntz" if name.endswith("datetime") else kind.simpleString()
+                  for name, kind in TRIP_FIELDS}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,6 +32,23 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_monthly_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Several monthly files as one table, whatever their columns' order, types and
+    letter case: the trip columns in their own types, and ``file_no`` from 1.
+
+    A column that a file lacks is null.  A value that does not fit its type is
+    an error, never a silent null.
+    """
+    def month(number: int, path: str) -> DataFrame:
+        trips = read_trips(spark, path)
+        stored = {c.lower(): c for c in trips.columns}
+        return trips.select(F.lit(number).alias("file_no"), *[
+            (F.col(f"`{stored[name.lower()]}`") if name.lower() in stored else F.lit(None)).cast(kind).alias(name)
+            for name, kind in RAW_TRIP_TYPES.items()])
+
+    return reduce(DataFrame.union, [month(i, path) for i, path in enumerate(paths, 1)])
+
+
 def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Reads the zone lookup as text and types it (see ``type_zones``).
 
