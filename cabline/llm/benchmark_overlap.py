@@ -18,20 +18,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-# Benchmark items are a given set of queries.  They travel to the tasks in
-# blocks of this many items, and each task holds the tables of one at a time.
+from cabline.llm.frames import materialize
+from cabline.llm.storage import file_system
+from cabline.session import new_run_dir
+
+# Tasks read the benchmark from shared storage in blocks of about this many
+# items, and search all texts of a batch for one block after the other.
 ITEMS_PER_BLOCK = 20_000
 
 _LOWER_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
     for c in range(256))
 
-SCHEMA = "n_words long, n_hit long, item_ids array<string>"
+RESULTS = "n_words long, n_hit long, item_ids array<string>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -86,36 +94,60 @@ def build_searches(items: Iterable[tuple[str, str | None]], window: int) -> list
     return list(searches.values())
 
 
+def stored_items(items: DataFrame, id_col: str, text_col: str) -> list[str]:
+    """Writes the distinct items to shared storage and returns the block files."""
+    distinct = materialize(items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
+                                        F.coalesce(text_col, F.lit("")).alias("text")).distinct(), "items")
+    blocks = -(-distinct.count() // ITEMS_PER_BLOCK)
+    if not blocks:
+        return []
+    folder = new_run_dir(items.sparkSession, "item-blocks")
+    distinct.repartition(blocks).write.parquet(folder)
+    store, path = file_system(folder)
+    return [f"{folder}/{f.base_name}" for f in store.get_file_info(FileSelector(path)) if f.base_name.endswith(".parquet")]
+
+
+def read_items(file: str) -> Iterator[tuple[str, str]]:
+    """The (id, text) items of a block file."""
+    store, path = file_system(file)
+    with store.open_input_file(path) as source:
+        for batch in pq.ParquetFile(source).iter_batches(columns=["id", "text"]):
+            yield from zip(batch["id"].to_pylist(), batch["text"].to_pylist())
+
+
 def overlap(docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text",
             item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Adds to each document what it shares with the benchmark.
+    """What each document shares with the benchmark.
 
-    New columns: n_words, n_hit (words inside any matching window), item_ids
-    (items with a matching window, sorted as strings).  ``docs`` must not have
-    columns of these names.  An item with a null id is reported as "".
+    Returns document (a struct of all its columns, whatever their names), n_words,
+    n_hit (words inside any matching window) and item_ids (items with a matching
+    window, sorted as strings).  An item with a null id is reported as "".
     """
-    spark = docs.sparkSession
-    given = sorted({(str(r[0]) if r[0] is not None else "", r[1] or "")
-                    for r in items.select(item_id_col, item_text_col).toLocalIterator()})
-    blocks = [spark.sparkContext.broadcast(given[i:i + ITEMS_PER_BLOCK])
-              for i in range(0, len(given), ITEMS_PER_BLOCK)]
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = build_searches(blocks[0].value, window) if len(blocks) == 1 else None
+    files = stored_items(items, item_id_col, item_text_col)
+    schema = StructType([StructField("document", docs.schema), *StructType.fromDDL(RESULTS)])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=1)(lambda file: build_searches(read_items(file), window) if file else [])
         for batch in batches:
-            texts = [words_of(t) for t in batch[text_col]]
-            hits: list[list[tuple[int, int]]] = [[] for _ in texts]
-            found: list[set[str]] = [set() for _ in texts]
-            for block in blocks:
-                for s in kept if kept is not None else build_searches(block.value, window):
-                    for i, words in enumerate(texts):
+            n_words = [0] * len(batch)
+            hits: list[list[tuple[int, int]]] = [[] for _ in n_words]
+            found: list[set[str]] = [set() for _ in n_words]
+            for file in files or [None]:
+                searches = load(file)
+                # Only one text's words are in memory at a time.
+                for i, text in enumerate(batch.column(text_col)):
+                    words = words_of(text.as_py())
+                    n_words[i] = len(words)
+                    for s in searches:
                         for start, ids in s.find(words):
                             hits[i].append((start, start + s.length))
                             found[i] |= ids
-            yield batch.assign(n_words=[len(w) for w in texts], n_hit=[covered(h) for h in hits],
-                               item_ids=[sorted(f) for f in found])
+            yield pa.RecordBatch.from_arrays([
+                pa.StructArray.from_arrays(batch.columns, fields=list(batch.schema)), pa.array(n_words, pa.int64()),
+                pa.array([covered(h) for h in hits], pa.int64()),
+                pa.array([sorted(f) for f in found], pa.list_(pa.string()))], schema.names)
 
-    return docs.mapInPandas(search, StructType([*docs.schema, *StructType.fromDDL(SCHEMA)]))
+    return docs.mapInArrow(search, schema)
 
 
 def covered(spans: list[tuple[int, int]]) -> int:

@@ -39,7 +39,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = overlaps.overlap(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
                              read_table(spark, tables_dir, "benchmark"))
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        "document.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
 

@@ -47,7 +47,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
     found = benchmark_overlap.overlap(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    return found.where("n_hit = 0").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,9 +53,10 @@ def test_overlap_on_odd_rows(spark, monkeypatch):
     got = {}
     for per_block in (100, 2):
         monkeypatch.setattr(bo, "ITEMS_PER_BLOCK", per_block)
-        rows = bo.overlap(spark.createDataFrame(docs, "doc_id int, text string"),
+        rows = bo.overlap(spark.createDataFrame([(*d, 7) for d in docs], "doc_id int, text string, N_Hit int"),
                           spark.createDataFrame(items, "item_id int, text string")).collect()
-        got[per_block] = sorted((str(r.doc_id), r.n_words, r.n_hit, r.item_ids) for r in rows)
+        assert all(r.document["N_Hit"] == 7 for r in rows)
+        got[per_block] = sorted((str(r.document.doc_id), r.n_words, r.n_hit, r.item_ids) for r in rows)
     named = [("" if i is None else str(i), t) for i, t in items]
     assert got[100] == got[2] == sorted((str(d), *brute(t, named, 10)) for d, t in docs)
 
