@@ -7,8 +7,13 @@ Pages without a rule are judged by a tree of path templates.  Per host, the
 path is followed segment by segment.  A segment stays as it is only where its
 share of blocked pages differs significantly from that of its siblings.  All
 others, variable ids above all, are statistically alike and merge into a
-wildcard.  Each template then has a blocked share, smoothed towards its host's
-and the corpus's; templates that are mostly blocked reject their pages.
+wildcard.  Where no branch can differ any more, only wildcards
+follow.
+
+Only pages with a rule are labels.  A template's purity is the blocked share of
+its labels, smoothed towards the share of blocked pages in its host and in all
+pages.  Templates that are mostly blocked reject their other pages too; without
+a blocked label, a template rejects nothing.
 
 A URL that is null or has no "://" has an empty host and path.
 """
@@ -16,6 +21,7 @@ A URL that is null or has no "://" has an empty host and path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +30,6 @@ from pyspark.sql import functions as F
 from cabline.llm.frames import materialize
 from cabline.session import bounded_broadcast
 
-# Segments below this depth belong to their parent's template.
-DEPTH = 4
 # Standard deviations between the blocked shares of a segment and its siblings.
 DIFFERENT = 3.0
 # Pages' worth of weight of a host's share in a template's, and of the corpus's
@@ -72,33 +76,37 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(nothing, *fits))
 
 
-def path_templates(urls: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Learns the template tree of (host, path, blocked) rows.
+def path_templates(urls: DataFrame) -> tuple[DataFrame, list[DataFrame | None]]:
+    """Learns the template tree of (host, path, blocked) rows; without a label,
+    blocked is null.
 
-    Returns (host, template, pages, blocked) and, per level, the segments that
-    keep their own branch: (host, template, segment).
+    Returns (host, template, pages, labels, blocked) and, per level, the segments
+    that keep their own branch: (host, template, segment), or None without any.
     """
     level = materialize(urls.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum(F.col("blocked").cast("long")).alias("blocked"))
+        F.count("*").alias("pages"), F.count("blocked").alias("labels"), F.count_if("blocked").alias("blocked"))
         .withColumn("template", F.lit("")), "paths")
     kept = []
-    for depth in range(1, DEPTH + 1):
-        branches = (level.withColumn("segment", segment(depth)).where("segment is not null")
-                    .groupBy("host", "template", "segment")
+    for depth in count(1):
+        deeper = level.withColumn("segment", segment(depth)).where("segment is not null")
+        # Only a parent with blocked and other pages can have branches that differ,
+        # and n pages differ by at most sqrt(n) standard deviations.
+        mixed = materialize(
+            deeper.groupBy("host", "template").agg(F.sum("pages").alias("all_n"), F.sum("blocked").alias("all_x"))
+            .where((F.col("all_x") > 0) & (F.col("all_x") < F.col("all_n")) & (F.col("all_n") > DIFFERENT**2)), "parents")
+        if mixed.isEmpty():
+            break
+        branches = (deeper.join(bounded_broadcast(mixed), ["host", "template"])
+                    .groupBy("host", "template", "segment", "all_n", "all_x")
                     .agg(F.sum("pages").alias("n"), F.sum("blocked").alias("x")))
-        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("x").alias("all_x"))
-        # Only a parent with both verdicts can have branches that differ.
-        mixed = parents.where("all_x > 0 and all_x < all_n")
-        others = F.col("all_n") - F.col("n")
+        others = F.nullif(F.col("all_n") - F.col("n"), F.lit(0))
         pooled = F.col("all_x") / F.col("all_n")
-        gap = F.abs(F.col("x") / F.col("n") - (F.col("all_x") - F.col("x")) / F.nullif(others, F.lit(0)))
-        spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.nullif(others, F.lit(0))))
-        own = materialize(branches.join(mixed, ["host", "template"]).where(gap > DIFFERENT * spread)
-                          .select("host", "template", "segment"), "branches")
-        kept.append(own)
-        level = follow(level, own, depth)
-    return level.groupBy("host", "template").agg(
-        F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked")), kept
+        gap = F.abs(F.col("x") / F.col("n") - (F.col("all_x") - F.col("x")) / others)
+        spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / others))
+        own = materialize(branches.where(gap > DIFFERENT * spread).select("host", "template", "segment"), "branches")
+        kept.append(None if own.isEmpty() else own)
+        level = follow(level, kept[-1], depth)
+    return below(level, len(kept)).groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]), kept
 
 
 def segment(depth: int) -> Column:
@@ -106,8 +114,10 @@ def segment(depth: int) -> Column:
     return F.get(F.split("path", "/"), F.lit(depth))
 
 
-def follow(rows: DataFrame, own: DataFrame, depth: int) -> DataFrame:
+def follow(rows: DataFrame, own: DataFrame | None, depth: int) -> DataFrame:
     """Extends each row's template by its segment, or by a wildcard."""
+    if own is None:
+        return rows.withColumn("template", F.concat("template", F.when(segment(depth).isNull(), "").otherwise("/*")))
     branch = bounded_broadcast(own.withColumn("kept", F.lit(True)))
     step = (F.when(F.col("segment").isNull(), "").when(F.col("kept"), F.concat(F.lit("/"), "segment"))
             .otherwise("/*"))
@@ -115,30 +125,37 @@ def follow(rows: DataFrame, own: DataFrame, depth: int) -> DataFrame:
             .withColumn("template", F.concat("template", step)).drop("segment", "kept"))
 
 
+def below(rows: DataFrame, depth: int) -> DataFrame:
+    """Extends each row's template by a wildcard for every segment below ``depth``."""
+    n = F.greatest(F.size(F.split("path", "/")) - 1 - depth, F.lit(0))
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), n)))
+
+
 def rejected_templates(templates: DataFrame, least: float) -> DataFrame:
-    """Templates whose smoothed share of blocked pages is at least ``least``."""
+    """Templates whose smoothed purity, the blocked share of labels, is at least ``least``."""
     hosts = templates.groupBy("host").agg(F.sum("pages").alias("host_pages"), F.sum("blocked").alias("host_blocked"))
-    total = templates.agg(F.coalesce(F.sum("blocked") / F.sum("pages"), F.lit(0.0))).first()[0]
+    total = templates.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("pages")), F.lit(0.0))).first()[0]
     host_share = (F.col("host_blocked") + SMOOTHING * total) / (F.col("host_pages") + SMOOTHING)
-    share = (F.col("blocked") + SMOOTHING * host_share) / (F.col("pages") + SMOOTHING)
-    return templates.where("blocked > 0").join(hosts, "host").where(share >= least).select("host", "template")
+    purity = (F.col("blocked") + SMOOTHING * host_share) / (F.col("labels") + SMOOTHING)
+    return templates.where("blocked > 0").join(hosts, "host").where(purity >= least).select("host", "template")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], least_blocked: float = 0.5,
                 url_col: str = "url") -> DataFrame:
-    """Adds host, path, rule and verdict (allow or block) to each page.
+    """Adds host, path, rule, verdict (allow or block) and template to each page.
 
     Columns of these names in ``pages`` are replaced.
     """
-    keep = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    placed = (pages.select(*keep, host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-              .withColumn("_fit", matching_rule(F.col("host"), F.col("path"), rules)))
-    templates, kept = path_templates(placed.select("host", "path", F.coalesce(
-        F.col("_fit.verdict") == "block", F.lit(False)).alias("blocked")))
+    keep = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "template")]
+    placed = (pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col(url_col)).alias("host"),
+                           path_of(F.col(url_col)).alias("path"))
+              .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)))
+    templates, kept = path_templates(placed.select("host", "path", (F.col("fit.verdict") == "block").alias("blocked")))
     rejected = materialize(rejected_templates(templates, least_blocked), "rejected")
     rows = placed.withColumn("template", F.lit(""))
     for depth, own in enumerate(kept, 1):
         rows = follow(rows, own, depth)
-    judged = rows.join(bounded_broadcast(rejected.withColumn("_rejected", F.lit(True))), ["host", "template"], "left")
-    return judged.select(*keep, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce(
-        "_fit.verdict", F.when(F.col("_rejected"), "block"), F.lit("allow")).alias("verdict"), "template")
+    judged = below(rows, len(kept)).join(bounded_broadcast(rejected.withColumn("rejected", F.lit(True))), ["host", "template"], "left")
+    return judged.select(*[F.col("page").getField(c).alias(c) for c in keep], "host", "path", F.col("fit.rule").alias("rule"),
+                         F.coalesce("fit.verdict", F.when(F.col("rejected"), "block"), F.lit("allow")).alias("verdict"),
+                         "template")

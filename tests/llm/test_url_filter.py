@@ -38,6 +38,30 @@ def test_templates_separate_branches_that_differ(spark):
     assert got["http://h.net/es/3"].template == "/es/*"
 
 
+def test_template_blocks_pages_without_a_rule(spark):
+    # Rules name 12 of 30 folders.  On one host all of these are blocked, on the other only half.
+    rows = [(f"http://{h}.net/u{i}/{i * 7}", i, "x") for h in ("bad", "mixed") for i in range(30)]
+    rows += [("http://unknown.org/u1/1", -1, "x")]
+    rules = [f"block bad.net/u{i}/" for i in range(12)]
+    rules += [f"{'block' if i % 2 else 'allow'} mixed.net/u{i}/" for i in range(12)]
+    pages = spark.createDataFrame(rows, "url string, kept int, Template string")
+    got = {r.url: r for r in url_filter.filter_urls(pages, url_filter.parse_rules(rules)).collect()}
+    assert len(got) == len(rows)
+    for url, i, _ in rows:
+        expected = "block" if "bad" in url or ("mixed" in url and i < 12 and i % 2) else "allow"
+        assert (got[url].verdict, got[url].kept) == (expected, i), url
+        assert (got[url].rule is None) == (not 0 <= i < 12)
+
+
+def test_tree_goes_as_deep_as_branches_differ(spark):
+    rows = [(f"http://h.net/{i}/a/b/c/d/{kind}/{i}",) for kind in ("ads", "news") for i in range(40)]
+    # Three in four advertisements have a rule of their own.
+    rules = [f"block h.net/{i}/a/b/c/d/ads/" for i in range(30)]
+    got = url_filter.filter_urls(spark.createDataFrame(rows, "url string"), url_filter.parse_rules(rules)).collect()
+    assert all(r.verdict == ("block" if "/ads/" in r.url else "allow") for r in got)
+    assert {r.template.split("/")[6] for r in got} == {"ads", "news"}
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "url string")
     assert url_filter.filter_urls(pages, url_filter.parse_rules(["block net/es/"])).count() == 0
