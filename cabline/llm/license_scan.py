@@ -1,12 +1,13 @@
 """Finds licence notices in texts, paragraph by paragraph.
 
-A logistic regression on hashed words and word pairs names each paragraph's
-licence family.  It learns from passages cut out of known notices and, as
-ordinary text, from a bounded sample of paragraphs of the corpus.  The
-probability needed for a family is set on held-out paragraphs, so that ordinary
-text rarely reaches it.  A prediction must also be confirmed by comparison with
-the family's notices.  Paragraphs that speak of licences without a confirmed
-family are ``unknown``.
+A logistic regression on hashed words and word pairs tells ordinary text,
+notices of each licence family and notices of other licences (``unknown``) apart.
+It learns from passages cut out of known notices and, as ordinary text, from a
+bounded sample of paragraphs of the corpus and from sentences that use the words
+of notices in other senses.  A quarter of these sentences is held out: they set
+the probability of being a notice that a paragraph needs.  The family must also
+be confirmed by comparison with its notices.  Notices without a confirmed family
+are unknown.
 
 Only paragraphs with a word that licence notices use are classified; all others
 are ordinary text.  Null and empty texts have no paragraphs.
@@ -14,6 +15,8 @@ are ordinary text.  Null and empty texts have no paragraphs.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -42,16 +45,26 @@ NOTICES = {
             "obtaining a copy of this software and associated documentation files, to deal in the Software "
             "without restriction"],
 }
-FAMILIES = ["none", *NOTICES]
-# Sentences that speak of rights but grant no known licence.
-OTHER_NOTICES = ["All rights reserved.", "Copyright by the authors.", "He lost his driving license in May.",
+FAMILIES = ["none", "unknown", *NOTICES]
+# Notices of other licences: every beginning with every end, and whole sentences.
+OTHER_GRANTS = ["Licensed under the terms of", "This file may be used under", "Use of this text is subject to",
+                "This document is distributed under", "You may copy this work only under"]
+OTHER_LICENSES = ["a commercial license agreement.", "the Open Data Licence, version 2.", "the licence of the publisher.",
+                  "the terms agreed with the seller.", "the Artistic License.", "the license of the project."]
+OTHER_NOTICES = ["All rights reserved.", "Copyright by the authors.", "Copyright 2020 the contributors, all rights reserved.",
                  "No part may be copied without written permission of the publisher.",
-                 "Use of this text is subject to the terms of a commercial license agreement.",
-                 "Licensed under the terms agreed with the seller, version of March."]
+                 "Reproduction without permission is prohibited."]
+# Ordinary sentences with words of notices: everyone with everything they did.
+PEOPLE = ["He", "She", "They", "The teacher", "Our neighbour", "The ministry", "My aunt", "The company"]
+DEEDS = ["copied the letter by hand and posted it.", "lost the driving license in May.", "asked for permission to leave early.",
+         "raised the licence fees for taxis in autumn.", "was permitted to enter the hall.", "copied a picture from the book.",
+         "gave permission for the march.", "needs a fishing licence for the lake.", "wrote an essay about copyright law.",
+         "copied the song from the radio.", "got permission to build a garage.", "renewed the licence of the pub.",
+         "watched a gnu at the zoo.", "explained to the class what copyright means."]
 CUES = r"(?i)licen[cs]|copyright|copied|permission|permitted|redistribut|gnu|creative commons|\bcc[ -]by|rights reserved"
-# Ordinary paragraphs used for training and for setting the limit.
+# Ordinary paragraphs of the corpus used for training.
 ORDINARY_PARAGRAPHS = 5_000
-# Share of ordinary held-out paragraphs that may reach the needed probability.
+# Share of ordinary held-out sentences that may reach the needed probability.
 FALSE_SHARE = 0.005
 CONFIRMED = 0.6
 
@@ -64,20 +77,22 @@ def words_of(text: Column) -> Column:
 def training_rows(spark: SparkSession, paragraphs: DataFrame) -> DataFrame:
     """Labelled word lists: (words, label, held_out)."""
     known = [(float(FAMILIES.index(f)), n) for f, notices in NOTICES.items() for n in notices]
-    given = spark.createDataFrame(known + [(0.0, n) for n in OTHER_NOTICES], "label double, text string")
+    unknown = [(1.0, n) for n in OTHER_NOTICES + [" ".join(n) for n in product(OTHER_GRANTS, OTHER_LICENSES)]]
+    given = spark.createDataFrame(known + unknown + [(0.0, " ".join(n)) for n in product(PEOPLE, DEEDS)],
+                                  "label double, text string")
     # Every passage of a notice that is long enough to tell is an example.
     words = given.select("label", words_of(F.col("text")).alias("all"))
     cut = words.select("label", "all", F.explode(F.sequence(F.lit(0), F.size("all") - 1)).alias("skip"))
     passages = cut.where("skip = 0 or (label > 0 and skip <= size(all) - 8 and size(all) > 12)").select("label", F.explode(
-        F.array(F.slice("all", F.col("skip") + 1, F.size("all")), F.slice("all", F.col("skip") + 1, F.lit(12)))).alias("words"))
+        F.array(F.slice("all", F.col("skip") + 1, F.size("all")), F.slice("all", F.col("skip") + 1, F.lit(12)))).alias("words"),
+        ((F.col("label") == 0) & (F.pmod(F.xxhash64("all"), F.lit(4)) == 0)).alias("held_out"))
     ordinary = (paragraphs.where(~F.col("text").rlike(CUES)).orderBy(F.xxhash64("text")).limit(ORDINARY_PARAGRAPHS)
-                .select(F.lit(0.0).alias("label"), words_of(F.col("text")).alias("words")))
-    return passages.union(ordinary).where("size(words) > 0").withColumn(
-        "held_out", (F.col("label") == 0) & (F.pmod(F.xxhash64("words"), F.lit(4)) == 0))
+                .select(F.lit(0.0).alias("label"), words_of(F.col("text")).alias("words"), F.lit(False).alias("held_out")))
+    return passages.union(ordinary).where("size(words) > 0")
 
 
 def train(rows: DataFrame) -> tuple[PipelineModel, float]:
-    """The fitted classifier and the probability that a family needs."""
+    """The fitted classifier and the probability that a notice needs."""
     stages = [HashingTF(inputCol="words", outputCol="single", numFeatures=2**14, binary=True),
               NGram(inputCol="words", outputCol="pairs"),
               HashingTF(inputCol="pairs", outputCol="double", numFeatures=2**15, binary=True),
@@ -106,17 +121,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """Licence notices of (doc_id, text) rows.
 
     Returns one row per document: doc_id, licenses (families found, sorted) and
-    n_notices, n_unknown (paragraphs of a family, and of none that is known).
+    n_notices, n_unknown (notices of a family, and of none that is known).
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     paragraphs = rows.select("row_key", F.explode(F.split("text", r"\n+")).alias("text")).where("text <> ''")
     training = materialize(training_rows(docs.sparkSession, paragraphs), "license-examples")
     model, needed = train(training)
     candidates = paragraphs.where(F.col("text").rlike(CUES)).withColumn("words", words_of(F.col("text"))).where("size(words) > 0")
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
     probability = vector_to_array("probability")
-    judged = model.transform(candidates).select("row_key", "words", family.alias("family"), F.array_max(probability).alias("p"))
-    named = judged.withColumn("family", F.when((F.col("p") >= needed) & confirmed(F.col("words"), F.col("family")), F.col("family")))
+    # The likeliest class other than ordinary text.
+    notice = F.slice(probability, 2, len(FAMILIES) - 1)
+    family = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.array_position(notice, F.array_max(notice)).cast("int"))
+    judged = model.transform(candidates).where(1 - probability[0] >= needed).select("row_key", "words", family.alias("family"))
+    named = judged.withColumn("family", F.when(confirmed(F.col("words"), F.col("family")), F.col("family")))
     found = named.groupBy("row_key").agg(F.array_sort(F.collect_set("family")).alias("licenses"),
                                          F.count("family").alias("n_notices"), F.count_if(F.col("family").isNull()).alias("n_unknown"))
     zero = F.lit(0).cast("long")

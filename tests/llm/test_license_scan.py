@@ -24,5 +24,15 @@ def test_held_out_notices(spark):
     assert got == sorted((str(i), f) for i, _, f in rows + odd)
 
 
+def test_unknown_notices_and_ordinary_use_of_their_words(spark):
+    unknown = ["The data are distributed under the terms of the Harbour Public License.",
+               "No page may be reproduced without permission of the publisher. All rights reserved."]
+    ordinary = ["He copied the recipe from his aunt and baked bread.", "The pilot lost the licence after the flight.",
+                "With permission of the mayor, they danced in the square.", "Rain fell on the old roofs."]
+    docs = spark.createDataFrame(list(enumerate(unknown + ordinary)), "doc_id long, text string")
+    got = {r.doc_id: (r.licenses, r.n_notices, r.n_unknown) for r in find_licenses(docs).collect()}
+    assert [got[i] for i in range(6)] == [([], 0, 1)] * 2 + [([], 0, 0)] * 4
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
