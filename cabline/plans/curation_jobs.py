@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabline.functions.features import engineer_features as add_features
 from cabline.operators.curate import leaky_columns, prepare_raw
 from cabline.operators.reports import BOROUGH_FLOWS_SQL, late_arrivals, zone_pair_stats
 from cabline.plans.layers import (
     SILVER_PARTITIONS, LayerPaths, curate_silver as rebuild_silver, gold_rows,
-    ingest_topic, read_silver, refresh_layers as run_refresh, silver_rows, trip_rows, zones_table,
+    ingest_topic, read_silver, recover_silver, refresh_layers as run_refresh, silver_rows, trip_rows, zones_table,
 )
 from cabline.schema import CALENDAR_COLUMNS, GOLD_COLUMNS
 from cabline.session import new_run_dir
@@ -123,3 +124,13 @@ def leak_free_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows += [(target, c) for c in cols if c not in barred]
     return spark.createDataFrame(rows, "target string, column_name string")
 
+
+
+def recover_legacy_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that a rebuild of Silver gains by reading older producers' messages in full."""
+    paths = LayerPaths(new_run_dir(spark, "layers"))
+    ingest_topic(spark, table_path(tables_dir, "trip_messages"), paths.bronze, paths.bronze_checkpoint)
+    gained = recover_silver(spark, paths.bronze, table_path(tables_dir, "taxi_zones"), paths.silver)
+    return gained.select(F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"),
+                         F.col("source_offset").alias("offset"), "change", "VendorID", "passenger_count",
+                         "PULocationID", "DOLocationID", "payment_type", "airport_fee")

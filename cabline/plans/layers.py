@@ -19,6 +19,7 @@ from cabline.functions.features import engineer_features
 from cabline.operators.curate import (
     attach_zones, decode_trips, derive_times, filter_valid, to_bronze, to_gold, to_silver, valid_trips,
 )
+from cabline.operators.legacy import recovered_trips
 from cabline.schema import SILVER_COLUMNS
 from cabline.sources.tables import read_layer, read_zones, table_path, write_layer
 from cabline.session import spread
@@ -113,6 +114,20 @@ def curate_silver(spark: SparkSession, bronze_path: str, zones_path: str, silver
     return report
 
 
+def recover_silver(spark: SparkSession, bronze_path: str, zones_path: str, silver_path: str,
+                   fmt: str = "parquet") -> DataFrame:
+    """Rebuilds Silver in full with the messages of older producers read in full.
+
+    Returns the trips that this recovered or completed, read from Bronze, which
+    stays as it is.
+    """
+    trips = recovered_trips(read_layer(spark, bronze_path, fmt))
+    silver = (attach_zones(trips, read_zones(spark, zones_path))
+              .withColumn("silver_processed_at", F.current_timestamp()).select(*SILVER_COLUMNS))
+    write_layer(silver, silver_path, fmt, partition_by=SILVER_PARTITIONS)
+    return trips.where("change is not null")
+
+
 def read_silver(spark: SparkSession, silver_path: str, fmt: str = "parquet") -> DataFrame:
     """Stored Silver with its columns in layer order (partition columns included)."""
     return read_layer(spark, silver_path, fmt).select(*SILVER_COLUMNS)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabline.functions.features import engineer_features
-from cabline.operators import models, runs
+from cabline.operators import models, runs, tuning
 from cabline.operators.distributions import density
-from cabline.operators.sampling import assign_split
+from cabline.operators.sampling import assign_split, seeded_hash
 from cabline.plans.layers import LINEAGE_KEYS, gold_rows
 from cabline.schema import GOLD_TEXT_COLUMNS
 from cabline.session import new_run_dir, spread
@@ -197,6 +197,39 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         run.release()
 
 
+def tune_boosted_on(rows: DataFrame, root: str, runs_path: str, depths: tuple[int, ...] = (3, 5),
+                    folds: int = 5) -> DataFrame:
+    """Chooses the boosted model's depth on the training rows of ``rows`` and tests the winner.
+
+    Saves the refitted model and logs its run.  Returns one row per depth and fold.
+    """
+    spark = rows.sparkSession
+    prepared = prepare_split(spark, rows.withColumn(
+        "fold", F.pmod(seeded_hash(SPLIT_SEED, LINEAGE_KEYS), F.lit(folds)).cast("int")), root)
+    try:
+        tuned = tuning.tune_boosted(prepared.where("split = 'train'"), models.PRESETS["engineered"], depths)
+        test = models.regression_metrics(tuned.model.transform(prepared.where("split = 'test'"))).first()
+    finally:
+        prepared.unpersist()
+    params = {**models.HYPERPARAMETERS[tuning.BOOSTED], "model_type": tuning.BOOSTED, "max_depth": tuned.max_depth,
+              "feature_count": len(tuned.names), "train_rows": tuned.train_rows}
+    run = runs.new_run(EXPERIMENTS["engineered"], tuning.BOOSTED, params,
+                       {"rmse": test["rmse"], "mae": test["mae"], "r2_score": test["r2"]}, f"{root}/runs")
+    tuned.model.write().save(f"{run[-1]}/model")
+    runs.log_runs(spark, runs_path, [run])
+    found = [(s.max_depth, s.fold, s.fit_rows, s.fold_rows, s.rmse, tuned.cv_rmse[s.max_depth],
+              s.max_depth == tuned.max_depth, test["rmse"] if s.max_depth == tuned.max_depth else None)
+             for s in tuned.scores]
+    return spark.createDataFrame(found, "max_depth int, fold int, fit_rows bigint, fold_rows bigint, rmse double, "
+                                        "cv_rmse double, chosen boolean, test_rmse double")
+
+
+def tune_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the boosted fare model per depth and fold, and of the chosen depth on test rows."""
+    root = new_run_dir(spark, "tune-boosted")
+    return tune_boosted_on(split_rows(spark, tables_dir, engineered=True), root, f"{root}/runs_table")
+
+
 def prediction_gap(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> float:
     """Largest absolute difference between two models' predictions over ``rows``.
 
