@@ -1,4 +1,4 @@
-"""Fare (or duration) regression with Spark MLlib.
+"""Fare (or duration) regression: linear models of Spark MLlib and histogram trees.
 
 Three feature presets mirror how the project trains: the full Gold set with
 dummy-coded zones, the engineered set with alphabetical codes, and the
@@ -15,12 +15,12 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor,
-)
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabline.operators.trees import TreeRegressor
+
 MODEL_TYPES = ("Linear_Regression", "Generalized_Linear_Ridge", "Decision_Tree",
                "Random_Forest", "Gradient_Boosted_Trees")
 
@@ -116,10 +116,11 @@ def collect_levels(train: DataFrame, cols: Sequence[str]) -> dict[str, list[str]
 
 @dataclass
 class Encoding:
-    """The fitted coding of one feature set: stages and feature names."""
+    """The fitted coding of one feature set: stages, feature names and coded columns."""
     stages: list
     names: list[str]
     levels: dict[str, list[str]] = field(default_factory=dict)
+    columns: list[str] = field(default_factory=list)
 
 
 def build_encoding(fs: FeatureSet, levels: Mapping[str, list[str]]) -> Encoding:
@@ -161,7 +162,7 @@ def build_encoding(fs: FeatureSet, levels: Mapping[str, list[str]]) -> Encoding:
             inputs.append(out)
             names += [f"{c}_{lv}" for lv in levels[c][1:]]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    return Encoding(stages, names, dict(levels))
+    return Encoding(stages, names, dict(levels), [i for i in inputs if i not in oh_outputs] + oh_inputs)
 
 
 # ---------------------------------------------------------------- estimators
@@ -178,24 +179,22 @@ def ridge_reg_param(train: DataFrame, alpha: float, label: str = "label") -> flo
     return alpha * float(s["sd"]) / float(s["n"])
 
 
-def estimators(fs: FeatureSet, ridge_param: float, seed: int = 42) -> dict[str, object]:
+def estimators(fs: FeatureSet, ridge_param: float, seed: int = 42,
+               levels: Mapping[str, Sequence[str]] | None = None) -> dict[str, object]:
     """The five regressors with the project's settings.
 
-    Forests consider every feature at each split; they cache node ids and
-    use a larger statistics budget, which changes speed, not the trees.
-    Boosting's step is half the learning rate of 0.1 because Spark fits each
-    tree to twice the residual.
+    ``levels`` are the training levels of text columns.  Trees consider every
+    feature at each split.
     """
+    text = {f"{c}__code": len(levels[c]) for c in fs.one_hot if levels and levels[c]}
+    columns = ([f"{c}__num" for c in fs.inputs if c not in fs.one_hot], list(text), list(text.values()))
     return {
         "Linear_Regression": LinearRegression(regParam=0.0, solver="normal"),
         "Generalized_Linear_Ridge": LinearRegression(
             regParam=ridge_param, elasticNetParam=0.0, standardization=False, solver="normal"),
-        "Decision_Tree": DecisionTreeRegressor(maxDepth=10, seed=seed),
-        "Random_Forest": RandomForestRegressor(
-            numTrees=50, maxDepth=10, featureSubsetStrategy="all", bootstrap=True, seed=seed,
-            cacheNodeIds=True, maxMemoryInMB=1024),
-        "Gradient_Boosted_Trees": GBTRegressor(
-            maxIter=50, stepSize=0.05, maxDepth=fs.boost_depth, lossType="squared", seed=seed),
+        "Decision_Tree": TreeRegressor(*columns, depth=10, seed=seed),
+        "Random_Forest": TreeRegressor(*columns, count=50, depth=10, bagged=True, seed=seed),
+        "Gradient_Boosted_Trees": TreeRegressor(*columns, count=50, depth=fs.boost_depth, rate=0.1, seed=seed),
     }
 
 
@@ -303,9 +302,9 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
     text_cols = list(fs.one_hot) + list(fs.label_coded)
     levels = collect_levels(train, text_cols) if text_cols else {}
     enc = build_encoding(fs, levels)
-    ests = estimators(fs, ridge_reg_param(train, ridge_alpha), seed)
+    ests = estimators(fs, ridge_reg_param(train, ridge_alpha), seed, levels)
     coder = Pipeline(stages=enc.stages).fit(train)
-    coded = [coder.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    coded = [coder.transform(rows).select("features", "label", *enc.columns).persist(StorageLevel.MEMORY_AND_DISK)
              for rows in (train, test)]
     try:
         n_train, n_test = (rows.count() for rows in coded)

@@ -57,10 +57,10 @@ def tune_boosted(train: DataFrame, features: FeatureSet, depths: Sequence[int],
     levels = collect_levels(train, text) if text else {}
     encoding = build_encoding(features, levels)
     coder = Pipeline(stages=encoding.stages).fit(train)
-    coded = coder.transform(train).select("features", "label", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    coded = coder.transform(train).select("label", fold, *encoding.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def boosted(depth: int):
-        return estimators(replace(features, boost_depth=depth), 0.0, seed)[BOOSTED]
+        return estimators(replace(features, boost_depth=depth), 0.0, seed, levels)[BOOSTED]
 
     try:
         sizes = {r[fold]: r["count"] for r in coded.groupBy(fold).count().orderBy(fold).collect()}
