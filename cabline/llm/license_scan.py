@@ -9,8 +9,7 @@ the probability of being a notice that a paragraph needs.  The family must also
 be confirmed by comparison with its notices.  Notices without a confirmed family
 are unknown.
 
-Only paragraphs with a word that licence notices use are classified; all others
-are ordinary text.  Null and empty texts have no paragraphs.
+Every paragraph is classified.  Null and empty texts have no paragraphs.
 """
 
 from __future__ import annotations
@@ -40,10 +39,14 @@ NOTICES = {
                  "Attribution-NonCommercial 4.0 International License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"],
+            "GNU General Public License as published by the Free Software Foundation",
+            "This program is distributed in the hope that it will be useful, but without any warranty, without even "
+            "the implied warranty of merchantability or fitness for a particular purpose."],
     "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person "
             "obtaining a copy of this software and associated documentation files, to deal in the Software "
-            "without restriction"],
+            "without restriction", "The software is provided as is, without warranty of any kind, express or implied, "
+            "including but not limited to the warranties of merchantability, fitness for a particular purpose and "
+            "noninfringement."],
 }
 FAMILIES = ["none", "unknown", *NOTICES]
 # Notices of other licences: every beginning with every end, and whole sentences.
@@ -61,7 +64,8 @@ DEEDS = ["copied the letter by hand and posted it.", "lost the driving license i
          "gave permission for the march.", "needs a fishing licence for the lake.", "wrote an essay about copyright law.",
          "copied the song from the radio.", "got permission to build a garage.", "renewed the licence of the pub.",
          "watched a gnu at the zoo.", "explained to the class what copyright means."]
-CUES = r"(?i)licen[cs]|copyright|copied|permission|permitted|redistribut|gnu|creative commons|\bcc[ -]by|rights reserved"
+# Paragraphs of the corpus with these words are no examples of ordinary text.
+CUES = r"(?i)licen[cs]|warrant(?:y|ies)|copyright|copied|permission|permitted|redistribut|gnu|creative commons|\bcc[ -]by|rights reserved"
 # Ordinary paragraphs of the corpus used for training.
 ORDINARY_PARAGRAPHS = 5_000
 # Share of ordinary held-out sentences that may reach the needed probability.
@@ -127,7 +131,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     paragraphs = rows.select("row_key", F.explode(F.split("text", r"\n+")).alias("text")).where("text <> ''")
     training = materialize(training_rows(docs.sparkSession, paragraphs), "license-examples")
     model, needed = train(training)
-    candidates = paragraphs.where(F.col("text").rlike(CUES)).withColumn("words", words_of(F.col("text"))).where("size(words) > 0")
+    candidates = paragraphs.select("row_key", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     probability = vector_to_array("probability")
     # The likeliest class other than ordinary text.
     notice = F.slice(probability, 2, len(FAMILIES) - 1)

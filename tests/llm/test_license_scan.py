@@ -34,5 +34,14 @@ def test_unknown_notices_and_ordinary_use_of_their_words(spark):
     assert [got[i] for i in range(6)] == [([], 0, 1)] * 2 + [([], 0, 0)] * 4
 
 
+def test_notices_without_words_about_licences(spark):
+    notices = {"mit": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+               "gpl": "It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."}
+    texts = [f"Rain fell on the old roofs.\n{n}" for n in notices.values()] + ["The kind words were of use to us."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.licenses, r.n_notices) for r in find_licenses(docs).collect()}
+    assert got == {0: (["mit"], 1), 1: (["gpl"], 1), 2: ([], 0)}
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
