@@ -7,7 +7,7 @@ bounded sample of paragraphs of the corpus and from sentences that use the words
 of notices in other senses.  A quarter of these sentences is held out: they set
 the probability of being a notice that a paragraph needs.  The family must also
 be confirmed by comparison with its notices.  Notices without a confirmed family
-are unknown.
+are unknown, if they share some wording with notices.
 
 Every paragraph is classified.  Null and empty texts have no paragraphs.
 """
@@ -108,12 +108,24 @@ def train(rows: DataFrame) -> tuple[PipelineModel, float]:
     return model, max(0.5, limit or 0.0)
 
 
+def pairs(w: Column) -> Column:
+    """Distinct pairs of neighbouring words."""
+    return F.array_distinct(F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(1))), lambda x, i: F.concat_ws(
+        " ", x, F.get(w, i + 1))))
+
+
+def worded_as_notice(words: Column) -> Column:
+    """Whether three word pairs, or all of a shorter paragraph, occur in notices.
+
+    Scattered common words can look like a notice to the classifier.
+    """
+    examples = [n for notices in NOTICES.values() for n in notices] + OTHER_NOTICES + OTHER_GRANTS + OTHER_LICENSES
+    known = F.array_distinct(F.flatten(F.array(*[pairs(words_of(F.lit(n))) for n in examples])))
+    return F.size(F.array_intersect(pairs(words), known)) >= F.least(F.size(pairs(words)), F.lit(3))
+
+
 def confirmed(words: Column, family: Column) -> Column:
     """Whether most word pairs of a notice or of the paragraph are shared."""
-    def pairs(w: Column) -> Column:
-        return F.array_distinct(F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(1))), lambda x, i: F.concat_ws(
-            " ", x, F.get(w, i + 1))))
-
     def share(notice: str) -> Column:
         known = pairs(words_of(F.lit(notice)))
         return F.size(F.array_intersect(pairs(words), known)) / F.least(F.size(pairs(words)), F.size(known))
@@ -138,6 +150,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     family = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.array_position(notice, F.array_max(notice)).cast("int"))
     judged = model.transform(candidates).where(1 - probability[0] >= needed).select("row_key", "words", family.alias("family"))
     named = judged.withColumn("family", F.when(confirmed(F.col("words"), F.col("family")), F.col("family")))
+    named = named.where(F.col("family").isNotNull() | worded_as_notice(F.col("words")))
     found = named.groupBy("row_key").agg(F.array_sort(F.collect_set("family")).alias("licenses"),
                                          F.count("family").alias("n_notices"), F.count_if(F.col("family").isNull()).alias("n_unknown"))
     zero = F.lit(0).cast("long")
