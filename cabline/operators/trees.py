@@ -9,6 +9,7 @@ levels as with thousands, while every dummy stays a candidate at each split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,10 @@ BINS = 32
 BLOCK_ROWS = 1 << 18
 # Nodes whose sums travel together.
 NODE_GROUP = 64
+# Cells that columns may share when they are counted together; they fit a core's cache.
+SHARED_CELLS = 1 << 13
+# Levels whose splits are applied one by one to all rows.
+TOP_LEVELS = 5
 
 
 @dataclass(frozen=True)
@@ -90,9 +95,16 @@ class Trees:
 
     def nodes_of(self, tree: int, codes: np.ndarray, steps: int) -> np.ndarray:
         """The node that each row reaches after some steps from the root."""
-        node, rows = np.zeros(codes.shape[1], np.int32), np.arange(codes.shape[1])
+        node, rows = np.zeros(codes.shape[1], np.uint8), np.arange(codes.shape[1])
         column, low, high, left = self.column[tree], self.low[tree], self.high[tree], self.left[tree]
-        for _ in range(steps):
+        # Near the root, a comparison of whole columns per split is faster than looking up each row's split.
+        for i in range(2 ** min(steps, TOP_LEVELS) - 1):
+            if left[i] != i:
+                code = codes[column[i]]
+                right = (code >= low[i]) & (code <= high[i])
+                node += (node == i) * (right + np.uint8(left[i] - i))
+        node = node.astype(np.int32)
+        for _ in range(steps - TOP_LEVELS):
             code = codes[column[node], rows]
             node = left[node] + ((code >= low[node]) & (code <= high[node]))
         return node
@@ -130,14 +142,37 @@ def pack(rows: DataFrame, coding: Coding, label: str) -> RDD:
     return packed.rdd.mapPartitionsWithIndex(blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def shared_columns(widths: Sequence[int], cells: int) -> list[list[int]]:
+    """Groups of columns whose combined codes need at most ``cells`` cells, or of a single column."""
+    groups: list[list[int]] = []
+    for j in sorted(range(len(widths)), key=lambda j: -widths[j]):
+        group = next((g for g in groups if math.prod(widths[k] for k in g) * widths[j] <= cells), None)
+        if group is None:
+            groups.append([j])
+        else:
+            group.append(j)
+    return groups
+
+
 def node_sums(coding: Coding, codes: np.ndarray, node: np.ndarray, weights: np.ndarray | None, labels: np.ndarray,
               nodes: int) -> np.ndarray:
-    """Rows and label sums by node and code, all columns side by side."""
-    found = []
-    for column, width in zip(codes, coding.widths):
-        cell = node * width + column
-        found.append([np.bincount(cell, w, nodes * width).reshape(nodes, width) for w in (weights, labels)])
-    return np.array([np.concatenate(side, axis=1) for side in zip(*found)], dtype=np.float64)
+    """Rows and label sums by node and code, all columns side by side.
+
+    Rows are counted by the combined codes of several columns, whose cells are then added up per column.
+    Labels are summed per column: in another order, rounding would decide between equally good splits.
+    """
+    widths, rows = coding.widths, {}
+    node = node.astype(np.uint16 if nodes * max(widths) < 1 << 16 else np.intp)
+    for group in shared_columns(widths, SHARED_CELLS // nodes):
+        cell, shape = node, (nodes, *[widths[j] for j in group])
+        for j in group:
+            cell = cell * widths[j] + codes[j]
+        cells = np.bincount(cell, weights, math.prod(shape)).reshape(shape)
+        for axis, j in enumerate(group, 1):
+            rows[j] = cells.sum(axis=tuple(a for a in range(1, len(shape)) if a != axis))
+    sums = [np.bincount(node * width + column, labels, nodes * width).reshape(nodes, width)
+            for column, width in zip(codes, widths)]
+    return np.array([np.concatenate([rows[j] for j in range(len(widths))], axis=1), np.concatenate(sums, axis=1)], dtype=np.float64)
 
 
 def best_splits(coding: Coding, sums: np.ndarray) -> np.ndarray:

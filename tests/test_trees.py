@@ -56,3 +56,34 @@ def test_ensembles_learn_repeat_and_reload(rows, scratch, settings):
 def test_bootstrap_draws_each_row_once_on_average():
     drawn = trees.bootstrap(1, (0, 0), 3, 200_000)
     assert drawn.mean() == pytest.approx(1, abs=0.01) and (drawn == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
+
+
+def test_columns_counted_together_give_each_column_its_sums():
+    rng = np.random.default_rng(3)
+    coding = trees.Coding(("a", "b", "c"), ((0.5,), tuple(range(30)), (0.5, 1.5)), ("zone",), (LEVELS,))
+    codes = np.array([rng.integers(0, w, 5000) for w in coding.widths]).astype(np.uint16)
+    node, labels, weights = rng.integers(0, 4, 5000), rng.normal(size=5000), rng.integers(1, 4, 5000).astype(float)
+    assert len(trees.shared_columns(coding.widths, trees.SHARED_CELLS // 4)) < len(codes)
+    found, start = trees.node_sums(coding, codes, node, weights, labels, 4), 0
+    for column, width in zip(codes, coding.widths):
+        for side, values in zip(found, (weights, labels)):
+            want = np.zeros((4, width))
+            np.add.at(want, (node, column), values)
+            assert np.allclose(side[:, start:start + width], want)
+        start += width
+
+
+def test_rows_reach_the_leaf_that_their_splits_lead_to():
+    rng = np.random.default_rng(4)
+    forest, codes = trees.Trees(1, 7), rng.integers(0, 9, (3, 500)).astype(np.uint8)
+    for i in range(2 ** 7 - 1):
+        if i in (0, 1, 2) or rng.random() < 0.8:
+            forest.column[0, i], forest.low[0, i], forest.high[0, i], forest.left[0, i] = i % 3, *sorted(rng.integers(0, 9, 2)), 2 * i + 1
+    for steps in (0, 3, 7):
+        node = np.zeros(500, int)
+        for r in range(500):
+            for _ in range(steps):
+                i = node[r]
+                inside = forest.low[0, i] <= codes[forest.column[0, i], r] <= forest.high[0, i]
+                node[r] = forest.left[0, i] + inside
+        assert (forest.nodes_of(0, codes, steps) == node).all()
