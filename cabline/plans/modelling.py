@@ -141,12 +141,15 @@ def write_artifacts(spark: SparkSession, model: PipelineModel, names: list[str],
     weights = models.feature_weights(model, names)
     spark.createDataFrame(weights, "feature string, weight double").write.mode(
         "overwrite").parquet(f"{path}/feature_weights")
-    scored = model.transform(test).select(*LINEAGE_KEYS, "label", "prediction")
-    resid = scored.select((F.col("label") - F.col("prediction")).alias("residual"))
-    density(resid, "residual", bins=50).write.mode("overwrite").parquet(
-        f"{path}/residual_distribution")
-    models.prediction_points(scored, LINEAGE_KEYS).write.mode("overwrite").parquet(
-        f"{path}/prediction_points")
+    scored = model.transform(test).select(*LINEAGE_KEYS, "label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        resid = scored.select((F.col("label") - F.col("prediction")).alias("residual"))
+        density(resid, "residual", bins=50).write.mode("overwrite").parquet(
+            f"{path}/residual_distribution")
+        models.prediction_points(scored, LINEAGE_KEYS).write.mode("overwrite").parquet(
+            f"{path}/prediction_points")
+    finally:
+        scored.unpersist()
 
 
 def _train_and_record(spark: SparkSession, tables_dir: str, preset: str, target: str,

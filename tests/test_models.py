@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import functions as F
 
 from cabline.operators import models, runs
-from cabline.plans.modelling import prediction_gap
+from cabline.plans.modelling import prediction_gap, write_artifacts
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +92,21 @@ def test_compare_models_beat_the_mean_and_reload(spark, trips, scratch):
         assert prediction_gap(model, PipelineModel.load(path), test) == 0.0
 
 
+def test_artifacts_score_each_row_once(spark, scratch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def predict(label):
+        scored.add(1)
+        return label / 2
+
+    model = SimpleNamespace(stages=[SimpleNamespace(coefficients=DenseVector([2.0]))],
+                            transform=lambda rows: rows.withColumn("prediction", predict("label")))
+    rows = spark.range(40).selectExpr("0 AS source_partition", "id AS source_offset", "double(id) AS label")
+    write_artifacts(spark, model, ["trip_distance"], rows, scratch)
+    assert spark.read.parquet(f"{scratch}/prediction_points").count() == scored.value == 40
+
+
 def test_unseen_level_is_coded_as_dropped_level(spark, trips):
     train = trips.where("pickup_zone != 'Z8'")
     fs = models.FeatureSet("z", ("trip_distance",), one_hot=("pickup_zone",))
