@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabline.operators.trees import TreeRegressor
+from cabline.operators.trees import TreeRegressor, fit_together
 
 MODEL_TYPES = ("Linear_Regression", "Generalized_Linear_Ridge", "Decision_Tree",
                "Random_Forest", "Gradient_Boosted_Trees")
@@ -296,7 +296,7 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
     """Fits each regressor on ``train`` and scores it on ``test``.
 
     The caller persists both sides.  Their features are coded once and cached;
-    every fit and score reads the coded rows.
+    every fit and score reads the coded rows.  The trees are fitted together.
     """
     fs = PRESETS[preset] if isinstance(preset, str) else preset
     text_cols = list(fs.one_hot) + list(fs.label_coded)
@@ -308,11 +308,14 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
              for rows in (train, test)]
     try:
         n_train, n_test = (rows.count() for rows in coded)
+        trees = [name for name in model_types if isinstance(ests[name], TreeRegressor)]
+        fitted = {name: ests[name].fit(coded[0]) for name in model_types if name not in trees}
+        if trees:
+            fitted |= zip(trees, fit_together([ests[name] for name in trees], coded[0]))
         models, metrics = {}, []
         for name in model_types:
-            fitted = ests[name].fit(coded[0])
-            m = regression_metrics(fitted.transform(coded[1])).first()
-            models[name] = PipelineModel(coder.stages + [fitted])
+            m = regression_metrics(fitted[name].transform(coded[1])).first()
+            models[name] = PipelineModel(coder.stages + [fitted[name]])
             metrics.append((name, n_train, n_test, m["rmse"], m["mae"], m["r2"]))
     finally:
         for rows in coded:

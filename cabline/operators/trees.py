@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,9 +138,10 @@ def pack(rows: DataFrame, coding: Coding, label: str) -> RDD:
             yield block()
 
     packed = rows.select(*coding.columns, label).mapInPandas(encode, "codes binary, kind string, labels binary")
-    # Every task sends sums of all nodes, so there are no more tasks than cores.
-    packed = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return packed.rdd.mapPartitionsWithIndex(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    found = packed.rdd.mapPartitionsWithIndex(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    # Packed here, one partition per task: passes gather several partitions, which are small only once packed.
+    found.count()
+    return found
 
 
 def shared_columns(widths: Sequence[int], cells: int) -> list[list[int]]:
@@ -203,6 +205,8 @@ def bootstrap(seed: int, number: tuple[int, int], tree: int, rows: int) -> np.nd
 def grow(blocks: RDD, coding: Coding, count: int, depth: int, seed: int | None = None) -> Trees:
     """Grows ``count`` trees together; with a ``seed``, each on its own bootstrap of the rows."""
     trees, splits, features = Trees(count, depth), coding.splits(), coding.features()
+    # Every task sends sums of all nodes, so there are no more tasks than cores.
+    blocks = blocks.coalesce(blocks.context.defaultParallelism)
     nodes = [np.array([0])] * count
     for level in range(depth):
         def sums(block: tuple, level: int = level, nodes: list = nodes) -> Iterator:
@@ -279,14 +283,28 @@ class TreeRegressor(Estimator):
         self.count, self.depth, self.bagged, self.rate, self.seed = count, depth, bagged, rate, seed
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
-        coding = learn_coding(dataset, self.numeric, self.text, self.levels)
-        blocks = pack(dataset, coding, self.label)
-        try:
-            if self.rate is not None:
-                return TreeModel(coding, boost(blocks, coding, self.count, self.depth, self.rate), mean=False)
-            return TreeModel(coding, [grow(blocks, coding, self.count, self.depth, self.seed if self.bagged else None)])
-        finally:
-            blocks.unpersist()
+        return fit_together([self], dataset)[0]
+
+    def fit_packed(self, blocks: RDD, coding: Coding) -> TreeModel:
+        """Fits rows that ``pack`` prepared."""
+        if self.rate is not None:
+            return TreeModel(coding, boost(blocks, coding, self.count, self.depth, self.rate), mean=False)
+        return TreeModel(coding, [grow(blocks, coding, self.count, self.depth, self.seed if self.bagged else None)])
+
+
+def fit_together(regressors: Sequence[TreeRegressor], rows: DataFrame) -> list[TreeModel]:
+    """Fits regressors of the same columns and label on rows that are coded and packed once.
+
+    They share the cluster, since boosting has many short jobs that leave cores idle.
+    """
+    first = regressors[0]
+    coding = learn_coding(rows, first.numeric, first.text, first.levels)
+    blocks = pack(rows, coding, first.label)
+    try:
+        with ThreadPoolExecutor(len(regressors)) as pool:
+            return list(pool.map(lambda r: r.fit_packed(blocks, coding), regressors))
+    finally:
+        blocks.unpersist()
 
 
 class TreeModel(Model, MLReadable, MLWritable):

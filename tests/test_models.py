@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
-from cabline.operators import models, runs
+from cabline.operators import models, runs, trees
 from cabline.plans.modelling import prediction_gap, write_artifacts
 
 
@@ -92,6 +92,16 @@ def test_compare_models_beat_the_mean_and_reload(spark, trips, scratch):
         assert prediction_gap(model, PipelineModel.load(path), test) == 0.0
 
 
+def test_trees_of_a_comparison_share_one_packing(trips, monkeypatch):
+    packed, pack = [], trees.pack
+    monkeypatch.setattr(trees, "pack", lambda *args: packed.append(args) or pack(*args))
+    features = models.FeatureSet("two", ("trip_distance", "pickup_hour"), boost_depth=1)
+    comp = models.compare_models(trips.where("split = 'train'"), trips.where("split = 'test'"), features,
+                                 ("Gradient_Boosted_Trees", "Linear_Regression", "Decision_Tree"))
+    assert len(packed) == 1 and [m[0] for m in comp.metrics] == ["Gradient_Boosted_Trees", "Linear_Regression", "Decision_Tree"]
+    assert all(m[-1] > 0.5 for m in comp.metrics)
+
+
 def test_artifacts_score_each_row_once(spark, scratch):
     scored = spark.sparkContext.accumulator(0)
 
