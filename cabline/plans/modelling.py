@@ -28,6 +28,8 @@ log = logging.getLogger("cabline")
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
+# Prepared rows that one task reads, about.
+PARTITION_ROWS = 1_000_000
 ENGINEERED_TEXT = ["pickup_borough", "dropoff_borough", "distance_bin", "passenger_group"]
 
 EXPERIMENTS = {"gold": "fare_regression", "engineered": "fare_engineered",
@@ -92,10 +94,15 @@ class TrainingRun:
 
 
 def prepare_split(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Writes the split rows once and reads them back cached."""
+    """Writes the split rows once and reads them back cached, in partitions of bounded size."""
     path = f"{root}/prepared"
     spread(rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = spark.read.parquet(path)
+    # Small files are read together, so that a task's share would grow with the table.
+    needed = -(-stored.count() // PARTITION_ROWS)
+    if needed > stored.rdd.getNumPartitions():
+        stored = stored.repartition(needed)
+    return stored.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train(spark: SparkSession, tables_dir: str, preset: str = "gold",

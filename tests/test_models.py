@@ -12,6 +12,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from cabline.operators import models, runs, trees
+from cabline.plans import modelling
 from cabline.plans.modelling import prediction_gap, write_artifacts
 
 
@@ -102,6 +103,14 @@ def test_trees_of_a_comparison_share_one_packing(trips, monkeypatch):
     assert all(m[-1] > 0.5 for m in comp.metrics)
 
 
+def test_prepared_partitions_do_not_grow_with_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(modelling, "PARTITION_ROWS", 500)
+    prepared = modelling.prepare_split(spark, spark.range(10_000), scratch)
+    sizes = prepared.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == prepared.distinct().count() == 10_000 and max(sizes) <= 600
+    prepared.unpersist()
+
+
 def test_artifacts_score_each_row_once(spark, scratch):
     scored = spark.sparkContext.accumulator(0)
 
