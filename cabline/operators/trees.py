@@ -138,9 +138,16 @@ def pack(rows: DataFrame, coding: Coding, label: str) -> RDD:
             yield block()
 
     packed = rows.select(*coding.columns, label).mapInPandas(encode, "codes binary, kind string, labels binary")
-    found = packed.rdd.mapPartitionsWithIndex(blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    # Packed here, one partition per task: passes gather several partitions, which are small only once packed.
-    found.count()
+    packed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Each task packs one partition; several are gathered only once they are small.
+        packed.count()
+        # Every task sends sums of all nodes, so there are no more tasks than cores.
+        gathered = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        found = gathered.rdd.mapPartitionsWithIndex(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        found.count()
+    finally:
+        packed.unpersist()
     return found
 
 
@@ -205,8 +212,6 @@ def bootstrap(seed: int, number: tuple[int, int], tree: int, rows: int) -> np.nd
 def grow(blocks: RDD, coding: Coding, count: int, depth: int, seed: int | None = None) -> Trees:
     """Grows ``count`` trees together; with a ``seed``, each on its own bootstrap of the rows."""
     trees, splits, features = Trees(count, depth), coding.splits(), coding.features()
-    # Every task sends sums of all nodes, so there are no more tasks than cores.
-    blocks = blocks.coalesce(blocks.context.defaultParallelism)
     nodes = [np.array([0])] * count
     for level in range(depth):
         def sums(block: tuple, level: int = level, nodes: list = nodes) -> Iterator:
