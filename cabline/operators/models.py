@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabline.operators.trees import TreeRegressor, fit_together
+from cabline.session import side_by_side
 
 MODEL_TYPES = ("Linear_Regression", "Generalized_Linear_Ridge", "Decision_Tree",
                "Random_Forest", "Gradient_Boosted_Trees")
@@ -296,7 +297,8 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
     """Fits each regressor on ``train`` and scores it on ``test``.
 
     The caller persists both sides.  Their features are coded once and cached;
-    every fit and score reads the coded rows.  The trees are fitted together.
+    every fit and score reads the coded rows.  The trees are fitted together,
+    beside the linear models.
     """
     fs = PRESETS[preset] if isinstance(preset, str) else preset
     text_cols = list(fs.one_hot) + list(fs.label_coded)
@@ -309,12 +311,15 @@ def compare_models(train: DataFrame, test: DataFrame, preset: str | FeatureSet =
     try:
         n_train, n_test = (rows.count() for rows in coded)
         trees = [name for name in model_types if isinstance(ests[name], TreeRegressor)]
-        fitted = {name: ests[name].fit(coded[0]) for name in model_types if name not in trees}
-        if trees:
-            fitted |= zip(trees, fit_together([ests[name] for name in trees], coded[0]))
+        groups = [[name] for name in model_types if name not in trees] + ([trees] if trees else [])
+
+        def fit(names: list[str]) -> list:
+            return fit_together([ests[name] for name in names], coded[0]) if names is trees else [ests[names[0]].fit(coded[0])]
+
+        fitted = {name: model for names, found in zip(groups, side_by_side(fit, groups)) for name, model in zip(names, found)}
+        scores = side_by_side(lambda name: regression_metrics(fitted[name].transform(coded[1])).first(), model_types)
         models, metrics = {}, []
-        for name in model_types:
-            m = regression_metrics(fitted[name].transform(coded[1])).first()
+        for name, m in zip(model_types, scores):
             models[name] = PipelineModel(coder.stages + [fitted[name]])
             metrics.append((name, n_train, n_test, m["rmse"], m["mae"], m["r2"]))
     finally:

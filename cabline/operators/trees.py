@@ -105,9 +105,10 @@ class Trees:
                 right = (code >= low[i]) & (code <= high[i])
                 node += (node == i) * (right + np.uint8(left[i] - i))
         node = node.astype(np.int32)
+        flat, start = codes.ravel(), column.astype(np.intp) * codes.shape[1]
         for _ in range(steps - TOP_LEVELS):
-            code = codes[column[node], rows]
-            node = left[node] + ((code >= low[node]) & (code <= high[node]))
+            code = flat.take(start.take(node) + rows)
+            node = left.take(node) + ((code >= low.take(node)) & (code <= high.take(node)))
         return node
 
     def predict(self, tree: int, codes: np.ndarray) -> np.ndarray:
@@ -223,14 +224,14 @@ def grow(blocks: RDD, coding: Coding, count: int, depth: int, seed: int | None =
                 if seed is not None:
                     weights = bootstrap(seed, number, tree, len(labels))
                     drawn = np.flatnonzero(weights)
-                    codes, weights = codes[:, drawn], weights[drawn]
-                    labels = labels[drawn] * weights
+                    codes, weights = codes.take(drawn, axis=1), weights.take(drawn)
+                    labels = labels.take(drawn) * weights
                 place = np.full(trees.left.shape[1], -1)
                 place[wanted] = np.arange(len(wanted))
                 node = place[trees.nodes_of(tree, codes, level)]
                 if node.min(initial=0) < 0:
                     inside = np.flatnonzero(node >= 0)
-                    node, codes, labels = node[inside], codes[:, inside], labels[inside]
+                    node, codes, labels = node.take(inside), codes.take(inside, axis=1), labels.take(inside)
                     weights = None if weights is None else weights[inside]
                 found = node_sums(coding, codes, node, weights, labels, len(wanted))
                 for first in range(0, len(wanted), NODE_GROUP):
