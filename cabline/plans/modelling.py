@@ -22,7 +22,7 @@ from cabline.operators.distributions import density
 from cabline.operators.sampling import assign_split, seeded_hash
 from cabline.plans.layers import LINEAGE_KEYS, gold_rows
 from cabline.schema import GOLD_TEXT_COLUMNS
-from cabline.session import new_run_dir, spread
+from cabline.session import new_run_dir, side_by_side, spread
 
 log = logging.getLogger("cabline")
 
@@ -196,13 +196,12 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves each fare model, loads it back and compares predictions on all test rows."""
     run = train(spark, tables_dir, "gold")
     try:
-        out = []
-        for name, model in run.comparison.models.items():
-            path = f"{run.root}/models/{name}"
+        def reload(name: str) -> tuple:
+            model, path = run.comparison.models[name], f"{run.root}/models/{name}"
             model.write().overwrite().save(path)
-            loaded = PipelineModel.load(path)
-            out.append((name, run.comparison.test_rows, prediction_gap(model, loaded, run.test)))
-        return spark.createDataFrame(out, "model_type string, test_rows bigint, max_abs_diff double")
+            return name, run.comparison.test_rows, prediction_gap(model, PipelineModel.load(path), run.test)
+
+        return spark.createDataFrame(side_by_side(reload, run.comparison.models), "model_type string, test_rows bigint, max_abs_diff double")
     finally:
         run.release()
 
