@@ -128,8 +128,9 @@ def record_runs(spark: SparkSession, run: TrainingRun, experiment: str, runs_pat
                 artifacts: bool = True) -> list[str]:
     """Saves each model, writes its artifacts and appends one run per model."""
     comp = run.comparison
-    rows = []
-    for name, n_train, _n_test, rmse, mae, r2 in comp.metrics:
+
+    def record(metrics: tuple) -> tuple:
+        name, n_train, _n_test, rmse, mae, r2 = metrics
         params = {"model_type": name, "feature_count": len(comp.names),
                   "train_rows": n_train, **models.HYPERPARAMETERS[name]}
         row = runs.new_run(experiment, name, params,
@@ -138,8 +139,9 @@ def record_runs(spark: SparkSession, run: TrainingRun, experiment: str, runs_pat
         comp.models[name].write().overwrite().save(f"{art}/model")
         if artifacts:
             write_artifacts(spark, comp.models[name], comp.names, run.test, art)
-        rows.append(row)
-    return runs.log_runs(spark, runs_path, rows)
+        return row
+
+    return runs.log_runs(spark, runs_path, side_by_side(record, comp.metrics))
 
 
 def write_artifacts(spark: SparkSession, model: PipelineModel, names: list[str],

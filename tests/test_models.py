@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -126,6 +127,21 @@ def test_artifacts_score_each_row_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/prediction_points").count() == scored.value == 40
 
 
+def test_models_are_recorded_side_by_side(spark, trips, scratch, monkeypatch):
+    features = models.FeatureSet("two", ("trip_distance", "pickup_hour"))
+    names = ("Linear_Regression", "Generalized_Linear_Ridge")
+    comp = models.compare_models(trips.where("split = 'train'"), trips.where("split = 'test'"), features, names)
+    # Passed only when both models are at this step at once.
+    both = Barrier(2, timeout=60)
+    monkeypatch.setattr(modelling, "write_artifacts", lambda *args: both.wait())
+    run = modelling.TrainingRun(comp, trips, scratch, trips)
+    ids = modelling.record_runs(spark, run, "fares", f"{scratch}/runs")
+    stored = {r.run_id: r for r in spark.read.parquet(f"{scratch}/runs").collect()}
+    assert [stored[i].run_name for i in ids] == list(names)
+    for i, (_, _, _, rmse, _, _) in zip(ids, comp.metrics):
+        assert stored[i].metrics["rmse"] == rmse and PipelineModel.load(f"{stored[i].artifact_uri}/model")
+
+
 def test_unseen_level_is_coded_as_dropped_level(spark, trips):
     train = trips.where("pickup_zone != 'Z8'")
     fs = models.FeatureSet("z", ("trip_distance",), one_hot=("pickup_zone",))
